@@ -86,3 +86,43 @@ def window_end_millis(millis: Column | str, length_ms: int = 300_000) -> Column:
     """Exclusive end of the epoch-aligned window ``[end - length, end)``."""
     m = _col(millis)
     return m - F.pmod(m, F.lit(length_ms).cast("long")) + F.lit(length_ms).cast("long")
+
+
+# DuckDB forms of the three readers, for reference SQL over the same tables.
+# ``{c}`` is the text column.
+SQL_CAST_READER = (
+    r"CASE WHEN regexp_full_match({c}, '\d{{4}}-\d{{2}}-\d{{2}}') "
+    r"THEN try_cast({c} || 'T00:00:00Z' AS TIMESTAMPTZ) "
+    r"WHEN regexp_full_match({c}, '\d{{4}}-\d{{2}}-\d{{2}}[T ]\d{{2}}:\d{{2}}:\d{{2}}(\.\d+)?(Z|[+-]\d{{2}}:\d{{2}})?') "
+    r"THEN try_cast(CASE WHEN regexp_matches({c}, '(Z|[+-]\d{{2}}:\d{{2}})$') THEN {c} ELSE {c} || 'Z' END AS TIMESTAMPTZ) END"
+)
+SQL_DAY_READER = (
+    r"CASE WHEN regexp_full_match({c}, '\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}:\d{{2}}\.\d{{3}}(Z|[+-]\d{{2}}:\d{{2}})') "
+    r"THEN DATE '1970-01-01' + CAST(floor(epoch_ms(try_cast({c} AS TIMESTAMPTZ)) / 86400000) AS INTEGER) END"
+)
+SQL_ZONED_MILLIS = (
+    r"CASE WHEN regexp_full_match({c}, '\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}(:\d{{2}}(\.\d{{1,9}})?)?(Z|[+-]\d{{2}}:\d{{2}})(\[[^\[\]]+\])?') "
+    r"THEN epoch_ms(try_cast(regexp_replace({c}, '\[[^\[\]]+\]$', '') AS TIMESTAMPTZ)) END"
+)
+
+
+def sql_cast_time(c: str) -> str:
+    """Naive UTC timestamp of the plain cast reader, in DuckDB."""
+    return f"make_timestamp(epoch_us({SQL_CAST_READER.format(c=c)}))"
+
+
+def sql_day(c: str) -> str:
+    return SQL_DAY_READER.format(c=c)
+
+
+def sql_event_millis(c: str) -> str:
+    return SQL_ZONED_MILLIS.format(c=c)
+
+
+PARSE_ORDER_TIME_SQL = f"SELECT order_date, {sql_cast_time('order_date')} AS order_ts FROM purchases"
+ORDER_DAY_SQL = f"SELECT order_date, {sql_day('order_date')} AS day FROM purchases"
+EVENT_TIME_MILLIS_SQL = f"SELECT order_date, {sql_event_millis('order_date')} AS event_time_ms FROM purchases"
+WINDOW_END_MILLIS_SQL = (
+    f"SELECT ms AS event_time_ms, ms - (ms % 300000 + 300000) % 300000 + 300000 AS window_end_ms "
+    f"FROM (SELECT {sql_event_millis('order_date')} AS ms FROM purchases)"
+)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.codecs import is_malformed, order_fields, parse_order_value
-from marketlens.functions.dates import event_time, window_end_millis
+from marketlens.functions.dates import event_time, sql_event_millis, window_end_millis
 from marketlens.schemas import ORDER_COLUMNS
 
 WINDOW = "5 minutes"
@@ -222,3 +222,49 @@ def late_message_audit(
     return late.where(F.col("window_end_ms") <= F.col("watermark_ms")).select(
         "partition", "offset", "window_end_ms", "watermark_ms"
     )
+
+
+# Reference SQL (DuckDB) over ``order_messages``: which records decode, their
+# fields, and the results built on them.
+_STRING_FIELDS = ("customer_id", "location", "seller_id", "order_date", "order_id", "product_id", "status")
+_WELL_FORMED = "coalesce(CASE WHEN json_valid(s) THEN " + " AND ".join(
+    ["json_type(s) = 'OBJECT'"]
+    + [f"coalesce(json_type(s, '$.{f}'), 'NULL') IN ('VARCHAR', 'NULL')" for f in _STRING_FIELDS]
+    + ["coalesce(json_type(s, '$.price'), 'NULL') IN ('DOUBLE', 'UBIGINT', 'BIGINT', 'NULL')"]
+) + " END, false)"
+_FIELDS = ", ".join(
+    [f"CASE WHEN ok THEN json_extract_string(s, '$.{f}') END AS {f}" for f in _STRING_FIELDS]
+    + ["CASE WHEN ok THEN CAST(json_extract(s, '$.price') AS DOUBLE) END AS price"]
+)
+_MESSAGES_SQL = f"""
+WITH m AS (SELECT "partition", "offset", "timestamp", decode(value) AS s FROM order_messages),
+d AS (SELECT "partition", "offset", "timestamp", {_WELL_FORMED} AS ok, s FROM m),
+o AS (SELECT "partition", "offset", "timestamp", {_FIELDS} FROM d WHERE ok),
+e AS (SELECT *, {sql_event_millis('order_date')} AS ms FROM o)"""
+
+DECODE_ORDERS_SQL = _MESSAGES_SQL + """
+SELECT "partition", "offset", customer_id, location, seller_id, order_date, order_id, price, product_id, status FROM o"""
+
+VALIDATE_ORDER_MESSAGES_SQL = _MESSAGES_SQL + """
+SELECT "partition", "offset", 'malformed' AS reason FROM d WHERE NOT ok
+UNION ALL
+SELECT "partition", "offset", 'bad_order_date' AS reason FROM e WHERE ms IS NULL"""
+
+ACTIVITY_BACKFILL_SQL = _MESSAGES_SQL + """
+SELECT CAST(count(DISTINCT seller_id) + max(CASE WHEN seller_id IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS seller_count,
+       CAST(count(*) AS BIGINT) AS product_count, location,
+       ms - (ms % 300000 + 300000) % 300000 + 300000 AS date
+FROM e WHERE ms IS NOT NULL GROUP BY location, date"""
+
+LATE_MESSAGE_AUDIT_SQL = _MESSAGES_SQL + """
+SELECT "partition", "offset", window_end_ms, watermark_ms FROM (
+  SELECT "partition", "offset", ms - (ms % 300000 + 300000) % 300000 + 300000 AS window_end_ms,
+         max(ms) OVER (ORDER BY "timestamp", "partition", "offset"
+                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 300000 AS watermark_ms
+  FROM e WHERE ms IS NOT NULL)
+WHERE window_end_ms <= watermark_ms"""
+
+PROJECT_ORDERS_SQL = f"""
+SELECT seller_id, product_id, location, make_timestamp({sql_event_millis('order_date')} * 1000) AS event_time
+FROM purchases
+"""

@@ -117,3 +117,46 @@ def near_match_product_ids(orders: DataFrame, products: DataFrame) -> DataFrame:
         .join(keyed_catalog, "loose", "inner")
         .select("product_id", "catalog_productid", "order_rows")
     )
+
+
+# Reference SQL (DuckDB) over the tables ``purchases`` and ``catalog``.
+RENAME_PRODUCT_KEY_SQL = """
+SELECT brandname, categoryname, productid AS product_id, productname FROM catalog
+"""
+
+CATALOG_ORDERS_SQL = """
+SELECT c.productid AS product_id, c.brandname, c.categoryname, c.productname,
+       p.customer_id, p.location, p.seller_id, p.order_date, p.order_id, p.price, p.status
+FROM catalog c LEFT JOIN purchases p ON p.product_id = c.productid
+"""
+
+ORPHAN_ORDERS_SQL = """
+SELECT customer_id, location, seller_id, order_date, order_id, price, product_id, status
+FROM purchases p
+WHERE NOT EXISTS (SELECT 1 FROM catalog c WHERE c.productid = p.product_id)
+"""
+
+UNSOLD_PRODUCTS_SQL = """
+SELECT productid, count(*) AS catalog_rows
+FROM catalog c
+WHERE productid IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM purchases p WHERE p.product_id = c.productid)
+GROUP BY productid
+"""
+
+DUPLICATE_CATALOG_IDS_SQL = """
+SELECT productid, count(*) AS catalog_rows,
+       count(DISTINCT (brandname, categoryname, productid, productname)) AS variants
+FROM catalog GROUP BY productid HAVING count(*) >= 2
+"""
+
+NEAR_MATCH_PRODUCT_IDS_SQL = """
+WITH misses AS (
+  SELECT product_id, count(*) AS order_rows FROM purchases p
+  WHERE product_id IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM catalog c WHERE c.productid = p.product_id)
+  GROUP BY product_id),
+ids AS (SELECT DISTINCT productid FROM catalog WHERE productid IS NOT NULL)
+SELECT m.product_id, i.productid AS catalog_productid, m.order_rows
+FROM misses m JOIN ids i ON lower(trim(m.product_id)) = lower(trim(i.productid))
+"""

@@ -43,3 +43,21 @@ def top_selling_location(orders: DataFrame, products: DataFrame, dedup_catalog:
     return ranked.where(F.col("rank") == 1).select(
         "product_id", F.col("location").alias("top_selling_location")
     )
+
+
+# Reference SQL (DuckDB).
+LOCATION_ORDER_COUNTS_SQL = """
+SELECT c.productid AS product_id, p.location, count(p.order_id) AS order_count
+FROM catalog c LEFT JOIN purchases p ON p.product_id = c.productid
+GROUP BY c.productid, p.location
+"""
+
+RANK_LOCATIONS_SQL = f"""
+SELECT product_id, location, order_count,
+  CAST(rank() OVER (PARTITION BY product_id ORDER BY order_count DESC) AS INTEGER) AS rank
+FROM ({LOCATION_ORDER_COUNTS_SQL})
+"""
+
+TOP_SELLING_LOCATION_SQL = f"""
+SELECT product_id, location AS top_selling_location FROM ({RANK_LOCATIONS_SQL}) WHERE rank = 1
+"""

@@ -51,12 +51,15 @@ def next_in_order(
     rows are ordered by ``time_col`` then ``tie_cols``, ascending, nulls first
     (null for each key's last row).  ``time_col`` is a timestamp."""
     ts = F.unix_micros(F.col(time_col))
-    stats = df.groupBy(key).agg(
+    stats = df.groupBy(F.col(key).alias("_key")).agg(
         F.count(F.lit(1)).alias("_n"), F.min(ts).alias("_lo"), F.max(ts).alias("_hi")
     )
-    chunked = df.join(stats, key, "inner").withColumn(
-        _CHUNK, _chunk_number(ts, F.col("_n"), F.col("_lo"), F.col("_hi"), rows_per_chunk)
-    ).drop("_n", "_lo", "_hi")
+    # Null-safe: rows with a null key form one group like any other key.
+    chunked = (
+        df.join(stats, df[key].eqNullSafe(stats["_key"]), "inner")
+        .withColumn(_CHUNK, _chunk_number(ts, F.col("_n"), F.col("_lo"), F.col("_hi"), rows_per_chunk))
+        .drop("_key", "_n", "_lo", "_hi")
+    )
 
     order = [F.col(time_col).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in tie_cols]
     sort_struct = F.struct(*[F.col(c) for c in (time_col, *tie_cols)])

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.dates import parse_order_time
+from marketlens.functions.dates import parse_order_time, sql_cast_time
 from marketlens.operators.catalog import catalog_orders
 from marketlens.operators.ordered import DEFAULT_ROWS_PER_CHUNK, next_in_order
 
@@ -36,3 +36,21 @@ def price_changes(
     nxt = next_order_price(orders, products, rows_per_chunk)
     change = F.when(F.col("price") < F.col("lag_price"), F.lit("rise")).otherwise(F.lit("fall"))
     return nxt.select("product_id", "price", "order_date", change.alias("change"))
+
+
+# Reference SQL (DuckDB): the same total order, as one window.
+NEXT_ORDER_PRICE_SQL = f"""
+WITH j AS (
+  SELECT c.productid AS product_id, p.order_id, p.price, {sql_cast_time('p.order_date')} AS order_date
+  FROM catalog c LEFT JOIN purchases p ON p.product_id = c.productid)
+SELECT product_id, order_id, price, order_date,
+  lead(price) OVER (PARTITION BY product_id
+                    ORDER BY order_date ASC NULLS FIRST, order_id ASC NULLS FIRST, price ASC NULLS FIRST) AS lag_price
+FROM j
+"""
+
+PRICE_CHANGES_SQL = f"""
+SELECT product_id, price, order_date,
+  CASE WHEN price < lag_price THEN 'rise' ELSE 'fall' END AS change
+FROM ({NEXT_ORDER_PRICE_SQL})
+"""

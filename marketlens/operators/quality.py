@@ -14,7 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlens.functions.dates import event_time_millis, order_day, parse_order_time
+from marketlens.functions.dates import (
+    event_time_millis,
+    order_day,
+    parse_order_time,
+    sql_cast_time,
+    sql_day,
+    sql_event_millis,
+)
 from marketlens.functions.status import sale_sign
 from marketlens.schemas import ORDER_COLUMNS
 
@@ -90,3 +97,30 @@ def location_variants(orders: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("variants"), F.sum("rows").alias("row_count"))
         .where(F.col("variants") >= 2)
     )
+
+
+# Reference SQL (DuckDB).
+STATUS_VOCABULARY_SQL = """
+SELECT status, count(*) AS row_count,
+  CAST(CASE WHEN status = 'Created' THEN 1 WHEN status IN ('Cancelled', 'Returned') THEN -1 ELSE 0 END AS INTEGER)
+  AS sale_sign
+FROM purchases GROUP BY status
+"""
+
+ORDER_DATE_FORMATS_SQL = f"""
+SELECT coalesce({sql_cast_time('order_date')} IS NOT NULL, false) AS cast_ok,
+       coalesce({sql_day('order_date')} IS NOT NULL, false) AS pattern_ok,
+       coalesce({sql_event_millis('order_date')} IS NOT NULL, false) AS zoned_ok,
+       count(*) AS row_count
+FROM purchases GROUP BY ALL
+"""
+
+REPEATED_ORDER_LINES_SQL = """
+SELECT customer_id, location, seller_id, order_date, order_id, price, product_id, status, count(*) AS copies
+FROM purchases GROUP BY ALL HAVING count(*) >= 2
+"""
+
+REPEATED_ORDER_MESSAGES_SQL = """
+SELECT value, count(*) AS copies, min("timestamp") AS first_timestamp
+FROM order_messages GROUP BY value HAVING count(*) >= 2
+"""

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.dates import order_day
+from marketlens.functions.dates import order_day, sql_day
 from marketlens.operators.catalog import catalog_listings
 
 DEFAULT_LOOKBACK_DAYS = 5
@@ -107,3 +107,32 @@ def avg_daily_sales(
         "product_id",
         (F.col("mean_n") * F.col("listings")).cast("double").alias("avarage_sales_amount_of_last_5_selling_days"),
     )
+
+
+# Reference SQL (DuckDB).  ``{lookback}`` is the number of days before the
+# latest day that still count.
+_DATED_SQL = f"""
+WITH j AS (
+  SELECT c.productid AS product_id, p.order_id, {sql_day('p.order_date')} AS day
+  FROM catalog c LEFT JOIN purchases p ON p.product_id = c.productid),
+last AS (SELECT max(day) AS last_sold_day FROM j)"""
+
+LAST_SELLING_DAY_SQL = _DATED_SQL + "\nSELECT last_sold_day FROM last"
+
+LOOKBACK_CUTOFF_SQL = _DATED_SQL + "\nSELECT last_sold_day, CAST(last_sold_day - 5 AS DATE) AS cutoff_day FROM last"
+
+_RECENT_SQL = _DATED_SQL + """,
+recent AS (SELECT j.product_id, j.day AS order_date, j.order_id FROM j, last
+           WHERE j.day BETWEEN last.last_sold_day - {lookback} AND last.last_sold_day)"""
+
+RECENT_ORDERS_SQL = _RECENT_SQL.replace("{lookback}", "5") + "\nSELECT product_id, order_date, order_id FROM recent"
+
+DAILY_ORDER_COUNTS_SQL = _RECENT_SQL.replace("{lookback}", "5") + """
+SELECT product_id, order_date, count(order_id) AS sales_amount_of_day FROM recent GROUP BY product_id, order_date"""
+
+_AVG_SQL = _RECENT_SQL + """,
+daily AS (SELECT product_id, order_date, count(order_id) AS n FROM recent GROUP BY product_id, order_date)
+SELECT product_id, CAST(avg(n) AS DOUBLE) AS avarage_sales_amount_of_last_5_selling_days FROM daily GROUP BY product_id"""
+
+AVG_DAILY_SALES_SQL = _AVG_SQL.replace("{lookback}", "5")
+AVG_DAILY_SALES_BY_LOOKBACK_SQL = _AVG_SQL.replace("{lookback}", "365")

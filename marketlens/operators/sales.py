@@ -92,3 +92,31 @@ def net_sales(
     return sales_totals(orders, products, sales, reversals, scale).select(
         "product_id", "net_sales_amount", "net_sales_price"
     )
+
+
+# Reference SQL (DuckDB): the catalog left-joined to orders, then one grouped
+# pass; sums go through DECIMAL so they are exact.
+SALES_TOTALS_SQL = """
+WITH j AS (
+  SELECT c.productid AS product_id, p.order_id, p.price, p.status
+  FROM catalog c LEFT JOIN purchases p ON p.product_id = c.productid)
+SELECT product_id,
+  CAST(count(CASE WHEN status = 'Created' THEN order_id END)
+     - count(CASE WHEN status IN ('Cancelled', 'Returned') THEN order_id END) AS BIGINT) AS net_sales_amount,
+  CAST(coalesce(sum(CASE WHEN status = 'Created' THEN CAST(price AS DECIMAL(18,3))
+                         WHEN status IN ('Cancelled', 'Returned') THEN -CAST(price AS DECIMAL(18,3)) END), 0)
+       AS DOUBLE) AS net_sales_price,
+  CAST(count(order_id) AS BIGINT) AS gross_sales_amount,
+  CAST(sum(CAST(price AS DECIMAL(18,3))) AS DOUBLE) AS gross_sales_price
+FROM j GROUP BY product_id
+"""
+
+GROSS_SALES_SQL = f"SELECT product_id, gross_sales_amount, gross_sales_price FROM ({SALES_TOTALS_SQL})"
+NET_SALES_SQL = f"SELECT product_id, net_sales_amount, net_sales_price FROM ({SALES_TOTALS_SQL})"
+
+CLASSIFY_STATUS_SQL = """
+SELECT order_id, status,
+  CAST(CASE WHEN status = 'Created' THEN 1 WHEN status IN ('Cancelled', 'Returned') THEN -1 ELSE 0 END AS INTEGER)
+  AS sale_sign
+FROM purchases
+"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from marketlens.functions.dates import sql_day
 from marketlens.operators.locations import top_selling_location
 from marketlens.operators.recent import DEFAULT_LOOKBACK_DAYS, avg_daily_sales
 from marketlens.operators.sales import sales_totals
@@ -31,3 +32,40 @@ def product_report(
     recent = avg_daily_sales(orders, products, lookback_days, zone, dedup_catalog)
     top = top_selling_location(orders, products, dedup_catalog)
     return totals.join(recent, "product_id", "left").join(top, "product_id", "left").select(*REPORT_COLUMNS)
+
+
+def _report_sql(catalog_source: str) -> str:
+    return f"""
+WITH cat AS ({catalog_source}),
+j AS (
+  SELECT c.productid AS product_id, p.order_id, p.price, p.status, p.location,
+         {sql_day('p.order_date')} AS day
+  FROM cat c LEFT JOIN purchases p ON p.product_id = c.productid),
+totals AS (
+  SELECT product_id,
+    CAST(count(CASE WHEN status = 'Created' THEN order_id END)
+       - count(CASE WHEN status IN ('Cancelled', 'Returned') THEN order_id END) AS BIGINT) AS net_sales_amount,
+    CAST(coalesce(sum(CASE WHEN status = 'Created' THEN CAST(price AS DECIMAL(18,3))
+                           WHEN status IN ('Cancelled', 'Returned') THEN -CAST(price AS DECIMAL(18,3)) END), 0)
+         AS DOUBLE) AS net_sales_price,
+    CAST(count(order_id) AS BIGINT) AS gross_sales_amount,
+    CAST(sum(CAST(price AS DECIMAL(18,3))) AS DOUBLE) AS gross_sales_price
+  FROM j GROUP BY product_id),
+last AS (SELECT max(day) AS d FROM j),
+daily AS (SELECT product_id, day, count(order_id) AS n FROM j, last
+          WHERE day BETWEEN last.d - 5 AND last.d GROUP BY product_id, day),
+avg5 AS (SELECT product_id, CAST(avg(n) AS DOUBLE) AS a FROM daily GROUP BY product_id),
+loc AS (SELECT product_id, location, count(order_id) AS n FROM j GROUP BY product_id, location),
+top AS (SELECT product_id, location FROM (
+          SELECT *, rank() OVER (PARTITION BY product_id ORDER BY n DESC) AS r FROM loc) WHERE r = 1)
+SELECT t.product_id, t.net_sales_amount, t.net_sales_price, t.gross_sales_amount, t.gross_sales_price,
+       a.a AS avarage_sales_amount_of_last_5_selling_days, top.location AS top_selling_location
+FROM totals t LEFT JOIN avg5 a ON a.product_id = t.product_id
+LEFT JOIN top ON top.product_id = t.product_id
+"""
+
+
+# Reference SQL (DuckDB) of the report, and of its variant over a catalog
+# reduced to one row per id.
+PRODUCT_REPORT_SQL = _report_sql("SELECT productid FROM catalog")
+PRODUCT_REPORT_DEDUP_CATALOG_SQL = _report_sql("SELECT DISTINCT productid FROM catalog")

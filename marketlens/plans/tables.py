@@ -19,7 +19,11 @@ from marketlens.operators import pricing as PR
 from marketlens.operators import quality as QA
 from marketlens.operators import recent as REC
 from marketlens.operators import sales as SAL
+from marketlens.operators import reconcile as RC
 from marketlens.plans import report as REP
+from marketlens.schemas import REPORT_COLUMNS, REPORT_SCHEMA
+from marketlens.session import run_folder
+from marketlens.sources.files import write_table
 
 
 def purchases(spark: SparkSession, folder: str) -> DataFrame:
@@ -214,3 +218,13 @@ def encode_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_message_audit(spark: SparkSession, folder: str) -> DataFrame:
     return ACT.late_message_audit(order_messages(spark, folder))
+
+
+def reconcile_product_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The product report written as JSON to a fresh folder and read back,
+    diffed against the report itself: no rows when the round trip is exact."""
+    report = REP.product_report(*_both(spark, folder))
+    target = run_folder(spark, "report-roundtrip")
+    write_table(report, target, "json", "overwrite")
+    back = spark.read.schema(REPORT_SCHEMA).json(target)
+    return RC.table_diff(back, report, list(REPORT_COLUMNS))
