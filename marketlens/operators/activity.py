@@ -19,11 +19,12 @@ and its state is then dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.codecs import is_malformed, order_fields, parse_order_value
 from marketlens.functions.dates import event_time, sql_event_millis, window_end_millis
+from marketlens.operators.ordered import running_max_before
 from marketlens.schemas import ORDER_COLUMNS
 
 WINDOW = "5 minutes"
@@ -185,11 +186,8 @@ def late_message_audit(
     earlier records minus ``delay_ms``.  Rows with ``window_end_ms <=
     watermark_ms`` are late.
 
-    The running maximum is computed without sending all records to one task:
-    records are cut into time chunks of about ``rows_per_chunk`` rows; each
-    chunk computes its own running maximum, and the maxima of all earlier
-    chunks (one row per chunk, at most ``max_chunks``, so broadcast) are
-    carried in.
+    The running maximum never sends all records to one task; see
+    ``ordered.running_max_before``.
     """
     decoded = decode_messages(records).where(F.col("reason").isNull())
     rows = decoded.select(
@@ -198,31 +196,14 @@ def late_message_audit(
         F.unix_micros("timestamp").alias("_ts"),
         F.unix_millis(event_time(F.col("order_date"))).alias("_ev"),
     )
-    stats = rows.agg(F.count(F.lit(1)).alias("n"), F.min("_ts").alias("lo"), F.max("_ts").alias("hi"))
-    n = stats.select("n").scalar()
-    lo = stats.select("lo").scalar()
-    hi = stats.select("hi").scalar()
-    chunks = F.least(F.lit(max_chunks).cast("long"), F.greatest(F.lit(1).cast("long"), F.ceil(n / F.lit(rows_per_chunk)).cast("long")))
-    idx = F.floor((F.col("_ts") - lo).cast("double") * chunks.cast("double") / (hi - lo + F.lit(1)).cast("double")).cast("long")
-    chunked = rows.withColumn("_chunk", F.least(idx, chunks - F.lit(1)))
-
-    order = [F.col("_ts"), F.col("partition"), F.col("offset")]
-    before = Window.partitionBy("_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    within = chunked.withColumn("_prior", F.max("_ev").over(before))
-    carry = (
-        chunked.groupBy("_chunk").agg(F.max("_ev").alias("_cmax"))
-        .withColumn("_carry", F.max("_cmax").over(Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)))
-        .select("_chunk", "_carry")
-    )
-    late = (
-        within.join(F.broadcast(carry), "_chunk", "left")
-        .withColumn("watermark_ms", F.greatest(F.col("_prior"), F.col("_carry")) - F.lit(delay_ms))
-        .withColumn("window_end_ms", window_end_millis(F.col("_ev"), window_ms))
-    )
-    return late.where(F.col("window_end_ms") <= F.col("watermark_ms")).select(
-        "partition", "offset", "window_end_ms", "watermark_ms"
+    flagged = running_max_before(rows, ["_ts", "partition", "offset"], "_ts", "_ev", "_prior", rows_per_chunk, max_chunks)
+    late = flagged.select(
+        "partition",
+        "offset",
+        window_end_millis(F.col("_ev"), window_ms).alias("window_end_ms"),
+        (F.col("_prior") - F.lit(delay_ms)).alias("watermark_ms"),
     )
-
+    return late.where(F.col("window_end_ms") <= F.col("watermark_ms"))
 
 # Reference SQL (DuckDB) over ``order_messages``: which records decode, their
 # fields, and the results built on them.

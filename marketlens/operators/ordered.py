@@ -14,6 +14,11 @@ key into chunks of about ``rows_per_chunk`` rows along its order:
 The last real row of a chunk thus sees the first row of the next chunk, and
 the result equals the unchunked window exactly.  Rows with a null order time
 sort first and form chunk -1.
+
+``running_max_before`` is the same idea for a running maximum over one global
+order (no key): a window without ``partitionBy`` would run in a single task,
+so rows are cut into time chunks, each chunk computes its own running maximum
+and the maxima of all earlier chunks are carried in from a small table.
 """
 
 from __future__ import annotations
@@ -79,3 +84,48 @@ def next_in_order(
         .where(~F.col(_SENTINEL))
         .drop(_SENTINEL, _CHUNK)
     )
+
+
+def running_max_before(
+    df: DataFrame,
+    order_cols: Sequence[str],
+    time_col: str,
+    value_col: str,
+    out_col: str,
+    rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+    max_chunks: int = 100_000,
+) -> DataFrame:
+    """Adds ``out_col``: the greatest ``value_col`` among rows strictly earlier
+    in the global order ``order_cols`` (ascending; null when there is none).
+
+    ``time_col`` is a non-null long that leads ``order_cols``; chunks are equal
+    slices of its range, about ``rows_per_chunk`` rows each on average and at
+    most ``max_chunks`` of them, so the carried table has a proven size bound
+    and is broadcast.
+    """
+    t = F.col(time_col)
+    stats = df.agg(F.count(F.lit(1)).alias("n"), F.min(t).alias("lo"), F.max(t).alias("hi"))
+    n = stats.select("n").scalar()
+    lo = stats.select("lo").scalar()
+    hi = stats.select("hi").scalar()
+    chunks = F.least(
+        F.lit(max_chunks).cast("long"),
+        F.greatest(F.lit(1).cast("long"), F.ceil(n / F.lit(rows_per_chunk)).cast("long")),
+    )
+    idx = F.floor((t - lo).cast("double") * chunks.cast("double") / (hi - lo + F.lit(1)).cast("double")).cast("long")
+    chunked = df.withColumn(_CHUNK, F.least(idx, chunks - F.lit(1)))
+
+    before = Window.partitionBy(_CHUNK).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    within = chunked.withColumn("_prior", F.max(value_col).over(before))
+    earlier = Window.orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    carry = (
+        chunked.groupBy(_CHUNK)
+        .agg(F.max(value_col).alias("_cmax"))
+        .withColumn("_carry", F.max("_cmax").over(earlier))
+        .select(_CHUNK, "_carry")
+    )
+    return (
+        within.join(F.broadcast(carry), _CHUNK, "left")
+        .withColumn(out_col, F.greatest(F.col("_prior"), F.col("_carry")))
+        .drop(_CHUNK, "_prior", "_carry")
+    )

@@ -17,10 +17,17 @@ def table_diff(actual: DataFrame, expected: DataFrame, columns: Sequence[str] |
     tables give no rows."""
     cols = list(columns) if columns is not None else list(actual.columns)
     a = actual.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_a"))
-    e = expected.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_e"))
-    cond = [a[c].eqNullSafe(e[c]) for c in cols]
+    # The expected side's columns are renamed so the join stays unambiguous
+    # when both sides derive from the same table.
+    e = (
+        expected.select(*cols)
+        .groupBy(*cols)
+        .agg(F.count(F.lit(1)).alias("_e"))
+        .select(*[F.col(c).alias(f"_e_{i}") for i, c in enumerate(cols)], "_e")
+    )
+    cond = [F.col(c).eqNullSafe(F.col(f"_e_{i}")) for i, c in enumerate(cols)]
     joined = a.join(e, cond, "full_outer").select(
-        *[F.coalesce(a[c], e[c]).alias(c) for c in cols],
+        *[F.coalesce(F.col(c), F.col(f"_e_{i}")).alias(c) for i, c in enumerate(cols)],
         F.coalesce(F.col("_a"), F.lit(0)).alias("_a"),
         F.coalesce(F.col("_e"), F.lit(0)).alias("_e"),
     )
