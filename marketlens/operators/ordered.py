@@ -116,7 +116,7 @@ def running_max_before(
     chunked = df.withColumn(_CHUNK, F.least(idx, chunks - F.lit(1)))
 
     before = Window.partitionBy(_CHUNK).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
-    within = chunked.withColumn("_prior", F.max(value_col).over(before))
+    within = chunked.withColumn("_within", F.max(value_col).over(before))
     earlier = Window.orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     carry = (
         chunked.groupBy(_CHUNK)
@@ -126,6 +126,6 @@ def running_max_before(
     )
     return (
         within.join(F.broadcast(carry), _CHUNK, "left")
-        .withColumn(out_col, F.greatest(F.col("_prior"), F.col("_carry")))
-        .drop(_CHUNK, "_prior", "_carry")
+        .withColumn(out_col, F.greatest(F.col("_within"), F.col("_carry")))
+        .drop(_CHUNK, "_within", "_carry")
     )
