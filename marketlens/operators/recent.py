@@ -15,7 +15,7 @@ recent rows are aggregated and joined.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.dates import order_day, sql_day
@@ -47,15 +47,13 @@ def lookback_cutoff(
     return last.select("last_sold_day", F.date_sub("last_sold_day", lookback_days).alias("cutoff_day"))
 
 
-def _period(orders: DataFrame, products: DataFrame, lookback_days: int, zone: str) -> tuple[Column, Column]:
-    # One scalar subquery: the period ends lookback_days after its start.
-    start = lookback_cutoff(orders, products, lookback_days, zone).select("cutoff_day").scalar()
-    return start, F.date_add(start, lookback_days)
-
-
 def _recent_rows(orders: DataFrame, products: DataFrame, lookback_days: int, zone: str) -> DataFrame:
-    start, end = _period(orders, products, lookback_days, zone)
-    return _dated(orders, zone).where(F.col("order_date").between(start, end))
+    # One scalar subquery and one comparison, so the day is parsed once per
+    # row.  No upper bound is needed: the latest day is the maximum over
+    # catalog products, so a later day belongs to an unknown product, which
+    # every caller's catalog join drops.
+    cutoff = lookback_cutoff(orders, products, lookback_days, zone).select("cutoff_day").scalar()
+    return _dated(orders, zone).where(F.col("order_date") >= cutoff)
 
 
 def recent_orders(
