@@ -42,9 +42,13 @@ def decode_messages(records: DataFrame) -> DataFrame:
     """Every record with ``partition``, ``offset`` and ``timestamp`` (those
     present), the raw ``value``, the eight order fields and ``reason`` (null,
     ``malformed`` or ``bad_order_date``)."""
-    parsed = parse_order_value(F.col("value"))
     keep = [c for c in ("partition", "offset", "timestamp") if c in records.columns]
-    staged = records.select(*keep, "value", parsed.alias("_o"))
+    # The parsed struct comes out of a one-element explode.  Were it a plain
+    # projection, the optimizer would copy the JSON parser into every filter
+    # that reads a decoded field (filters move below projections, not below
+    # generators), parsing each message several times.
+    parsed = F.explode(F.array(parse_order_value(F.col("value")))).alias("_o")
+    staged = records.select(*keep, "value", parsed)
     bad = is_malformed(F.col("_o"))
     decoded = staged.select(*keep, "value", bad.alias("_bad"), *order_fields(F.col("_o")))
     reason = F.when(F.col("_bad"), F.lit(MALFORMED)).when(
