@@ -42,24 +42,34 @@ def catalog_listings(products: DataFrame, dedup: bool = False) -> DataFrame:
     return ids.groupBy("product_id").agg(listings.alias("listings"))
 
 
-def catalog_orders(orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Catalog left-joined to orders, catalog preserved.
+def matched_orders(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Order rows of catalog products with their catalog columns, one copy per
+    catalog row listing the product (inner join; the catalog is the small
+    side, broadcast when Spark measures it below its threshold)."""
+    return orders.join(rename_product_key(products), "product_id", "inner").select(*CATALOG_ORDER_COLUMNS)
 
-    Planned as an inner join of the orders to the catalog plus the catalog
-    rows whose id no order names: the catalog, the small side, can then be the
-    broadcast side when Spark measures it below its threshold (a left join
-    preserving the catalog could only broadcast the orders), and a hot product
-    never funnels all its orders through one shuffle partition.
-    """
-    catalog = rename_product_key(products)
-    matched = orders.join(catalog, "product_id", "inner")
+
+def unsold_catalog_rows(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Catalog rows whose id no order names (null ids included), with null
+    order columns.  The orders contribute only their distinct ids, reduced
+    map-side before the shuffle."""
     sold_ids = orders.select("product_id").where(F.col("product_id").isNotNull()).distinct()
-    unsold = catalog.join(sold_ids, "product_id", "left_anti")
+    unsold = rename_product_key(products).join(sold_ids, "product_id", "left_anti")
     for name in _ORDER_SIDE:
         dtype = "double" if name == "price" else "string"
         unsold = unsold.withColumn(name, F.lit(None).cast(dtype))
-    cols = list(CATALOG_ORDER_COLUMNS)
-    return matched.select(*cols).unionByName(unsold.select(*cols))
+    return unsold.select(*CATALOG_ORDER_COLUMNS)
+
+
+def catalog_orders(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Catalog left-joined to orders, catalog preserved.
+
+    Planned as the inner join plus the unsold catalog rows: the catalog can
+    then be the broadcast side (a left join preserving the catalog could only
+    broadcast the orders), and a hot product never funnels all its orders
+    through one shuffle partition.
+    """
+    return matched_orders(orders, products).unionByName(unsold_catalog_rows(orders, products))
 
 
 def orphan_orders(orders: DataFrame, products: DataFrame) -> DataFrame:

@@ -13,20 +13,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.dates import parse_order_time, sql_cast_time
-from marketlens.operators.catalog import catalog_orders
+from marketlens.operators.catalog import matched_orders, unsold_catalog_rows
 from marketlens.operators.ordered import DEFAULT_ROWS_PER_CHUNK, next_in_order
 
 
 def next_order_price(
     orders: DataFrame, products: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK
 ) -> DataFrame:
-    """Joined rows with ``lag_price``: the price of the product's next order."""
-    rows = catalog_orders(orders, products).select(
-        "product_id", "order_id", "price", parse_order_time("order_date").alias("order_date")
+    """Joined rows with ``lag_price``: the price of the product's next order.
+
+    Only order rows go through the ordered window.  The rows of unsold
+    products (all order columns null) have no next order and are added
+    afterwards with a null ``lag_price``, so the window's passes do not repeat
+    the anti-join that finds them.
+    """
+    cols = ["product_id", "order_id", "price", parse_order_time("order_date").alias("order_date")]
+    sold = matched_orders(orders, products).select(*cols)
+    with_next = next_in_order(
+        sold, "product_id", "order_date", ("order_id", "price"), "price", "lag_price", rows_per_chunk
     )
-    return next_in_order(
-        rows, "product_id", "order_date", ("order_id", "price"), "price", "lag_price", rows_per_chunk
-    ).select("product_id", "order_id", "price", "order_date", "lag_price")
+    unsold = unsold_catalog_rows(orders, products).select(*cols).withColumn("lag_price", F.lit(None).cast("double"))
+    out = ["product_id", "order_id", "price", "order_date", "lag_price"]
+    return with_next.select(*out).unionByName(unsold.select(*out))
 
 
 def price_changes(
