@@ -73,6 +73,15 @@ def validate_order_messages(records: DataFrame, with_value: bool = False) -> Dat
     return decode_messages(records).where(F.col("reason").isNotNull()).select(*cols)
 
 
+def write_quarantine(records: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
+    """Write the unusable records (partition, offset, reason and the raw value)
+    to ``path`` for inspection, replacing what it held; returns the written
+    table read back."""
+    spark = records.sparkSession
+    validate_order_messages(records, with_value=True).write.format(fmt).mode("overwrite").save(path)
+    return spark.read.format(fmt).load(path)
+
+
 def order_events(records: DataFrame, strict: bool = True) -> DataFrame:
     """Usable orders with ``event_time``.
 

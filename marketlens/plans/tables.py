@@ -146,6 +146,10 @@ def price_changes(spark: SparkSession, folder: str) -> DataFrame:
     return PR.price_changes(*_both(spark, folder))
 
 
+def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    return PR.product_price_history(*_both(spark, folder))
+
+
 # --- date readers --------------------------------------------------------------------
 
 def parse_order_time(spark: SparkSession, folder: str) -> DataFrame:
@@ -194,11 +198,17 @@ def location_variants(spark: SparkSession, folder: str) -> DataFrame:
 # --- topic, bounded -------------------------------------------------------------------
 
 def decode_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return ACT.decode_orders(order_messages(spark, folder))
+    """Decoded orders; the records set aside are written to a quarantine
+    folder under the shared checkpoint folder."""
+    records = order_messages(spark, folder)
+    ACT.write_quarantine(records, run_folder(spark, "quarantine"))
+    return ACT.decode_orders(records)
 
 
 def validate_order_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return ACT.validate_order_messages(order_messages(spark, folder))
+    """The quarantine: written with the raw values, returned without them."""
+    written = ACT.write_quarantine(order_messages(spark, folder), run_folder(spark, "quarantine"))
+    return written.select("partition", "offset", "reason")
 
 
 def activity_backfill(spark: SparkSession, folder: str) -> DataFrame:
