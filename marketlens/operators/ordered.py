@@ -104,10 +104,10 @@ def running_max_before(
     and is broadcast.
     """
     t = F.col(time_col)
-    stats = df.agg(F.count(F.lit(1)).alias("n"), F.min(t).alias("lo"), F.max(t).alias("hi"))
-    n = stats.select("n").scalar()
-    lo = stats.select("lo").scalar()
-    hi = stats.select("hi").scalar()
+    # One scalar subquery for all three figures (identical subqueries are
+    # computed once).
+    stats = df.agg(F.struct(F.count(F.lit(1)).alias("n"), F.min(t).alias("lo"), F.max(t).alias("hi"))).scalar()
+    n, lo, hi = stats.getField("n"), stats.getField("lo"), stats.getField("hi")
     chunks = F.least(
         F.lit(max_chunks).cast("long"),
         F.greatest(F.lit(1).cast("long"), F.ceil(n / F.lit(rows_per_chunk)).cast("long")),
