@@ -5,7 +5,6 @@ import datetime as dt
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from marketlens.operators.ordered import next_in_order, running_max_before
 

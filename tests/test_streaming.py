@@ -6,7 +6,6 @@ import json
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from marketlens.operators.activity import location_activity, order_events
 from marketlens.schemas import TOPIC_RECORD_SCHEMA
