@@ -45,6 +45,39 @@ def top_selling_location(orders: DataFrame, products: DataFrame, dedup_catalog:
     )
 
 
+
+def approx_top_selling_location(
+    orders: DataFrame,
+    products: DataFrame,
+    max_items_tracked: int = 1024,
+) -> DataFrame:
+    """Top-selling location per catalog product from approximate counts.
+
+    Each product keeps a frequent-items sketch of its locations (``approx_top_k``,
+    at most ``max_items_tracked`` items), merged map-side like any partial
+    aggregate, so memory per product stays bounded however many locations and
+    orders its history holds.  Counts are exact while a product has fewer
+    distinct locations than the sketch tracks, and otherwise estimates with a
+    bounded error.  Every tracked location whose estimate equals the
+    product's highest estimate is returned (ties kept, so the sketch is read
+    out in full) with ``approx_order_count``; unsold products give a null
+    location and 0.
+    """
+    counted = orders.where(F.col("order_id").isNotNull())
+    sketched = counted.groupBy("product_id").agg(
+        F.call_function("approx_top_k", F.col("location"), F.lit(max_items_tracked), F.lit(max_items_tracked)).alias("top")
+    )
+    best = F.col("top")[0]["count"]
+    leaders = sketched.select(
+        "product_id", F.explode(F.filter("top", lambda item: item["count"] == best)).alias("leader")
+    )
+    joined = catalog_listings(products).join(leaders, "product_id", "left")
+    return joined.select(
+        "product_id",
+        F.col("leader.item").alias("top_selling_location"),
+        F.coalesce(F.col("leader.count") * F.col("listings"), F.lit(0)).cast("long").alias("approx_order_count"),
+    )
+
 # Reference SQL (DuckDB).
 LOCATION_ORDER_COUNTS_SQL = """
 SELECT c.productid AS product_id, p.location, count(p.order_id) AS order_count

@@ -128,6 +128,10 @@ def top_selling_location(spark: SparkSession, folder: str) -> DataFrame:
     return LOC.top_selling_location(*_both(spark, folder))
 
 
+def approx_top_selling_location(spark: SparkSession, folder: str) -> DataFrame:
+    return LOC.approx_top_selling_location(*_both(spark, folder))
+
+
 # --- report and prices ---------------------------------------------------------------
 
 def product_report(spark: SparkSession, folder: str) -> DataFrame:
