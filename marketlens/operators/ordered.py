@@ -6,10 +6,16 @@ of the data.  ``next_in_order`` computes the same ``lead`` but first cuts each
 key into chunks of about ``rows_per_chunk`` rows along its order:
 
 1. per key: row count and time range (one partial aggregation);
-2. each row gets a chunk number from its place in the key's time range;
+2. keys with more rows than a threshold are hot.  The threshold is at least
+   ``rows_per_chunk`` and at least total rows / ``max_hot_keys``, so at most
+   ``max_hot_keys`` keys are hot: their table has a proven size bound and is
+   broadcast, and rows pick up their chunk without a shuffle.  A hot key's
+   rows get chunk numbers from their place in its time range; every other
+   key is one chunk;
 3. the first row of every chunk is copied, as a sentinel sorting after all
    real rows, into the key's previous non-empty chunk;
-4. ``lead`` runs per (key, chunk); sentinels are dropped afterwards.
+4. ``lead`` runs per (key, chunk) -- the only shuffle of all rows; sentinels
+   are dropped afterwards.
 
 The last real row of a chunk thus sees the first row of the next chunk, and
 the result equals the unchunked window exactly.  Rows with a null order time
@@ -29,6 +35,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_CHUNK = 1_000_000
+DEFAULT_MAX_HOT_KEYS = 100_000
 
 _CHUNK = "_chunk"
 _SENTINEL = "_sentinel"
@@ -51,6 +58,7 @@ def next_in_order(
     value_col: str,
     out_col: str,
     rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
 ) -> DataFrame:
     """Adds ``out_col``: ``value_col`` of the next row of the same ``key`` when
     rows are ordered by ``time_col`` then ``tie_cols``, ascending, nulls first
@@ -59,10 +67,14 @@ def next_in_order(
     stats = df.groupBy(F.col(key).alias("_key")).agg(
         F.count(F.lit(1)).alias("_n"), F.min(ts).alias("_lo"), F.max(ts).alias("_hi")
     )
+    total = stats.agg(F.sum("_n")).scalar()
+    threshold = F.greatest(F.lit(rows_per_chunk).cast("long"), F.ceil(total / F.lit(max_hot_keys)).cast("long"))
+    hot = F.broadcast(stats.where(F.col("_n") > threshold))
     # Null-safe: rows with a null key form one group like any other key.
+    chunk = _chunk_number(ts, F.col("_n"), F.col("_lo"), F.col("_hi"), rows_per_chunk)
     chunked = (
-        df.join(stats, df[key].eqNullSafe(stats["_key"]), "inner")
-        .withColumn(_CHUNK, _chunk_number(ts, F.col("_n"), F.col("_lo"), F.col("_hi"), rows_per_chunk))
+        df.join(hot, df[key].eqNullSafe(hot["_key"]), "left")
+        .withColumn(_CHUNK, F.when(F.col("_n").isNull(), F.lit(0).cast("long")).otherwise(chunk))
         .drop("_key", "_n", "_lo", "_hi")
     )
 

@@ -35,11 +35,11 @@ def _brute(rows):
     return sorted(out, key=repr)
 
 
-@pytest.mark.parametrize("rows_per_chunk", [1, 7, 50, 1_000_000])
-def test_next_in_order_matches_brute_force(spark, rows_per_chunk):
+@pytest.mark.parametrize("rows_per_chunk,max_hot_keys", [(1, 100), (7, 100), (7, 1), (50, 100), (1_000_000, 100)])
+def test_next_in_order_matches_brute_force(spark, rows_per_chunk, max_hot_keys):
     rows = _rows(rows_per_chunk)
     df = spark.createDataFrame(rows, "k string, ts timestamp, oid string, price double").repartition(5)
-    got = next_in_order(df, "k", "ts", ("oid", "price"), "price", "nxt", rows_per_chunk)
+    got = next_in_order(df, "k", "ts", ("oid", "price"), "price", "nxt", rows_per_chunk, max_hot_keys)
     assert sorted((tuple(r) for r in got.collect()), key=repr) == _brute(rows)
 
 
