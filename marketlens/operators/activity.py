@@ -209,7 +209,11 @@ def late_message_audit(
         F.unix_micros("timestamp").alias("_ts"),
         F.unix_millis(event_time(F.col("order_date"))).alias("_ev"),
     )
-    flagged = running_max_before(rows, ["_ts", "partition", "offset"], "_ts", "_ev", "_prior", rows_per_chunk, max_chunks)
+    # Chunks are sized from the raw broker timestamps, which need no decoding.
+    span = records.select(F.unix_micros("timestamp").alias("_ts"))
+    flagged = running_max_before(
+        rows, ["_ts", "partition", "offset"], "_ts", "_ev", "_prior", rows_per_chunk, max_chunks, span
+    )
     late = flagged.select(
         "partition",
         "offset",

@@ -106,6 +106,7 @@ def running_max_before(
     out_col: str,
     rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
     max_chunks: int = 100_000,
+    span: DataFrame | None = None,
 ) -> DataFrame:
     """Adds ``out_col``: the greatest ``value_col`` among rows strictly earlier
     in the global order ``order_cols`` (ascending; null when there is none).
@@ -113,12 +114,14 @@ def running_max_before(
     ``time_col`` is a non-null long that leads ``order_cols``; chunks are equal
     slices of its range, about ``rows_per_chunk`` rows each on average and at
     most ``max_chunks`` of them, so the carried table has a proven size bound
-    and is broadcast.
+    and is broadcast.  ``span``, when given, is a cheaper table holding the
+    same ``time_col`` values (or a superset) to size the chunks from.
     """
     t = F.col(time_col)
     # One scalar subquery for all three figures (identical subqueries are
     # computed once).
-    stats = df.agg(F.struct(F.count(F.lit(1)).alias("n"), F.min(t).alias("lo"), F.max(t).alias("hi"))).scalar()
+    source = span if span is not None else df
+    stats = source.agg(F.struct(F.count(F.lit(1)).alias("n"), F.min(t).alias("lo"), F.max(t).alias("hi"))).scalar()
     n, lo, hi = stats.getField("n"), stats.getField("lo"), stats.getField("hi")
     chunks = F.least(
         F.lit(max_chunks).cast("long"),
