@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.schemas import ORDER_COLUMNS, ORDER_SCHEMA, PRODUCT_SCHEMA
 
-# Ten orders of two products at +03:00: (order_id, product_id, time, location,
-# status, price, expected price label).
+# Ten orders of two products at +03:00, made up for the tests: (order_id,
+# product_id, time, location, status, price, expected price label).
 GOLDEN_ORDERS = [
     ("14", "1", "2020-01-01T00:01:39", "Muş", "Created", 34.99, "rise"),
     ("15", "1", "2020-01-01T00:02:48", "Giresun", "Created", 149.0, "fall"),
