@@ -222,6 +222,7 @@ def late_message_audit(
     )
     return late.where(F.col("window_end_ms") <= F.col("watermark_ms"))
 
+
 # Reference SQL (DuckDB) over ``order_messages``: which records decode, their
 # fields, and the results built on them.
 _STRING_FIELDS = ("customer_id", "location", "seller_id", "order_date", "order_id", "product_id", "status")
