@@ -121,6 +121,6 @@ FROM purchases GROUP BY ALL HAVING count(*) >= 2
 """
 
 REPEATED_ORDER_MESSAGES_SQL = """
-SELECT value, count(*) AS copies, min("timestamp") AS first_timestamp
+SELECT value, count(*) AS copies, make_timestamp(epoch_us(min("timestamp"))) AS first_timestamp
 FROM order_messages GROUP BY value HAVING count(*) >= 2
 """

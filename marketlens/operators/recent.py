@@ -95,15 +95,17 @@ def avg_daily_sales(
     dedup_catalog: bool = False,
 ) -> DataFrame:
     """Per product with recent rows: the mean of its daily order counts over
-    the days present.  Listing an id ``k`` times multiplies every daily count,
-    and so the mean, by ``k``."""
+    the days present.  Listing an id ``k`` times multiplies every daily count
+    by ``k``; the counts are multiplied before averaging, so the mean is the
+    exact quotient of their sum."""
     recent = _recent_rows(orders, products, lookback_days, zone)
     per_day = recent.groupBy("product_id", "order_date").agg(F.count("order_id").alias("n"))
-    per_product = per_day.groupBy("product_id").agg(F.avg("n").alias("mean_n"))
     listings = catalog_listings(products, dedup_catalog)
-    return per_product.join(listings, "product_id", "inner").select(
-        "product_id",
-        (F.col("mean_n") * F.col("listings")).cast("double").alias("avarage_sales_amount_of_last_5_selling_days"),
+    daily = per_day.join(listings, "product_id", "inner").select(
+        "product_id", (F.col("n") * F.col("listings")).alias("count_of_day")
+    )
+    return daily.groupBy("product_id").agg(
+        F.avg("count_of_day").cast("double").alias("avarage_sales_amount_of_last_5_selling_days")
     )
 
 
