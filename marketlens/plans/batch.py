@@ -1,9 +1,10 @@
 """The batch job: order and product JSON in, product report and price changes
 out, each overwriting its JSON folder.
 
-Run it with ``spark-submit``::
+Run it with ``spark-submit``, shipping the package with ``--py-files``::
 
-    spark-submit -m marketlens.plans.batch ORDERS_JSON PRODUCTS_JSON REPORT_OUT CHANGES_OUT
+    spark-submit --py-files marketlens.zip marketlens/plans/batch.py \\
+        ORDERS_JSON PRODUCTS_JSON REPORT_OUT CHANGES_OUT
 
 or call ``run_batch_job`` from Python.  Days are UTC days unless ``zone`` is
 given; text is never trimmed or case-folded.

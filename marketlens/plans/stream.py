@@ -2,7 +2,8 @@
 
 Run it with ``spark-submit`` (add the Kafka package for Kafka transport)::
 
-    spark-submit -m marketlens.plans.stream --checkpoint s3://bucket/ck/activity \\
+    spark-submit --py-files marketlens.zip marketlens/plans/stream.py \\
+        --checkpoint s3://bucket/ck/activity \\
         --source-format kafka --source-option kafka.bootstrap.servers=broker:9092 \\
         --sink-format kafka --sink-option kafka.bootstrap.servers=broker:9092 \\
         --sink-option topic=output
