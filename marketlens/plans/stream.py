@@ -12,7 +12,8 @@ By default a malformed message or an unreadable order date stops the job; with
 ``--quarantine PATH`` such records are written to PATH instead (by a second
 query on the same source) and the job carries on.  The query runs until
 stopped, publishing each closed window once; restarting it on the same
-checkpoint resumes where it stopped.
+checkpoint resumes where it stopped.  ``--available-now`` processes what the
+topic holds and exits, keeping the checkpoint for the next run.
 """
 
 from __future__ import annotations
@@ -45,10 +46,15 @@ def main(argv: list[str]) -> int:
     parser.add_argument("--sink-option", action="append", default=[])
     parser.add_argument("--quarantine", help="folder for unusable records; without it they stop the job")
     parser.add_argument("--trigger", default="1 minute", help="processing-time trigger interval")
+    parser.add_argument(
+        "--available-now",
+        action="store_true",
+        help="process what the topic holds now, then stop (a backfill or catch-up run)",
+    )
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName("marketlens-stream").getOrCreate()
-    trigger = {"processingTime": args.trigger}
+    trigger = {"availableNow": True} if args.available_now else {"processingTime": args.trigger}
 
     def source():
         return read_order_topic(spark, args.source_format, args.source_path, _options(args.source_option))
@@ -68,6 +74,10 @@ def main(argv: list[str]) -> int:
         queries.append(
             start_quarantine(source(), f"{args.checkpoint.rstrip('/')}/quarantine", "parquet", args.quarantine, trigger=trigger)
         )
+    if args.available_now:
+        for q in queries:
+            q.awaitTermination()
+        return 0
     spark.streams.awaitAnyTermination()
     for q in queries:
         q.stop()

@@ -145,3 +145,19 @@ def test_running_product_totals_survive_restart(spark, scratch):
     SJ.start_product_totals(topic.stream(), f"{scratch}/t", f"{scratch}/ck").awaitTermination()
     got = [tuple(r) for r in SJ.read_product_totals(spark, f"{scratch}/t").collect()]
     assert got == [("p", 0, 6.0, 2, 15.0)]
+
+
+def test_stream_program_runs_and_resumes(spark, scratch):
+    from marketlens.plans.stream import main
+
+    topic = Topic(spark, scratch)
+    topic.send([_order(*e) for e in EVENTS])
+    args = ["--checkpoint", f"{scratch}/ck", "--source-format", "parquet", "--source-path", topic.path,
+            "--sink-format", "parquet", "--sink-path", f"{scratch}/out", "--available-now",
+            "--quarantine", f"{scratch}/q"]
+    assert main(args) == 0
+    topic.send([_order("00:00:00", "flush", "x", day="2030-01-01"), b"ping"])
+    assert main(args) == 0
+    got = {tuple(r) for r in SJ.read_published_activity(spark, f"{scratch}/out").collect()}
+    assert got == ALL_WINDOWS
+    assert [r.reason for r in spark.read.parquet(f"{scratch}/q").collect()] == ["malformed"]
