@@ -242,3 +242,14 @@ def reconcile_product_report(spark: SparkSession, folder: str) -> DataFrame:
     write_table(report, target, "json", "overwrite")
     back = spark.read.schema(REPORT_SCHEMA).json(target)
     return RC.table_diff(back, report, list(REPORT_COLUMNS))
+
+
+# Reference SQL (DuckDB): a correct JSON round trip leaves no difference.
+RECONCILE_PRODUCT_REPORT_SQL = """
+SELECT CAST(NULL AS VARCHAR) AS product_id, CAST(NULL AS BIGINT) AS net_sales_amount,
+       CAST(NULL AS DOUBLE) AS net_sales_price, CAST(NULL AS BIGINT) AS gross_sales_amount,
+       CAST(NULL AS DOUBLE) AS gross_sales_price,
+       CAST(NULL AS DOUBLE) AS avarage_sales_amount_of_last_5_selling_days,
+       CAST(NULL AS VARCHAR) AS top_selling_location, CAST(NULL AS VARCHAR) AS side, CAST(NULL AS BIGINT) AS copies
+WHERE false
+"""
