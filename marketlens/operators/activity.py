@@ -267,3 +267,11 @@ PROJECT_ORDERS_SQL = f"""
 SELECT seller_id, product_id, location, make_timestamp({sql_event_millis('order_date')} * 1000) AS event_time
 FROM purchases
 """
+
+# The activity record as JSON text: keys in order, a null location omitted.
+_ACTIVITY_JSON = """'{"seller_count":' || seller_count || ',"product_count":' || product_count
+       || CASE WHEN location IS NULL THEN '' ELSE ',"location":' || to_json(location) END
+       || ',"date":' || date || '}'"""
+
+ENCODE_ACTIVITY_SQL = f"""
+SELECT location, date, {_ACTIVITY_JSON} AS value FROM ({ACTIVITY_BACKFILL_SQL})"""
