@@ -190,7 +190,7 @@ def late_message_audit(
     delay_ms: int = WINDOW_MS,
     window_ms: int = WINDOW_MS,
     rows_per_chunk: int = 1_000_000,
-    max_chunks: int = 100_000,
+    max_buckets: int = 200_000,
 ) -> DataFrame:
     """Usable records that reach the topic after their window closed.
 
@@ -209,10 +209,10 @@ def late_message_audit(
         F.unix_micros("timestamp").alias("_ts"),
         F.unix_millis(event_time(F.col("order_date"))).alias("_ev"),
     )
-    # Chunks are sized from the raw broker timestamps, which need no decoding.
+    # Chunks are counted from the raw broker timestamps, which need no decoding.
     span = records.select(F.unix_micros("timestamp").alias("_ts"))
     flagged = running_max_before(
-        rows, ["_ts", "partition", "offset"], "_ts", "_ev", "_prior", rows_per_chunk, max_chunks, span
+        rows, ["_ts", "partition", "offset"], "_ts", "_ev", "_prior", rows_per_chunk, max_buckets, span
     )
     late = flagged.select(
         "partition",

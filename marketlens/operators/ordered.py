@@ -23,8 +23,10 @@ sort first and form chunk -1.
 
 ``running_max_before`` is the same idea for a running maximum over one global
 order (no key): a window without ``partitionBy`` would run in a single task,
-so rows are cut into time chunks, each chunk computes its own running maximum
-and the maxima of all earlier chunks are carried in from a small table.
+so rows are cut into ``balanced_chunks`` -- ranges of equal row count, not of
+equal time, so a burst is spread over many chunks -- each chunk computes its
+own running maximum and the maxima of all earlier chunks are carried in from
+a small table.
 """
 
 from __future__ import annotations
@@ -36,6 +38,7 @@ from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_CHUNK = 1_000_000
 DEFAULT_MAX_HOT_KEYS = 100_000
+DEFAULT_MAX_BUCKETS = 200_000
 
 _CHUNK = "_chunk"
 _SENTINEL = "_sentinel"
@@ -98,6 +101,43 @@ def next_in_order(
     )
 
 
+def balanced_chunks(
+    df: DataFrame,
+    time_col: str,
+    rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+    max_buckets: int = DEFAULT_MAX_BUCKETS,
+    span: DataFrame | None = None,
+) -> DataFrame:
+    """Adds ``_chunk``: consecutive ranges of ``time_col`` (a non-null long)
+    holding about ``rows_per_chunk`` rows each, however unevenly the values
+    are spread in time.
+
+    The range of ``time_col`` is cut into at most ``max_buckets`` equal
+    buckets; their row counts (a partial aggregation) are accumulated in
+    bucket order -- one small window over at most ``max_buckets`` rows -- and
+    a new chunk starts whenever the count before a bucket passes another
+    multiple of ``rows_per_chunk``.  The bucket-to-chunk table has at most
+    ``max_buckets`` rows, a proven bound, and is broadcast.  Only a single
+    bucket holding more than ``rows_per_chunk`` rows makes a larger chunk.
+    ``span``, when given, is a cheaper table with the same ``time_col`` values
+    (or a superset) to count from.
+    """
+    t = F.col(time_col)
+    source = span if span is not None else df
+    # One scalar subquery for both bounds (identical subqueries are computed once).
+    bounds = source.agg(F.struct(F.min(t).alias("lo"), F.max(t).alias("hi"))).scalar()
+    lo, hi = bounds.getField("lo"), bounds.getField("hi")
+    bucket = F.floor(
+        (t - lo).cast("double") * F.lit(float(max_buckets)) / (hi - lo + F.lit(1)).cast("double")
+    ).cast("long")
+    counts = source.select(bucket.alias("_bucket")).groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows"))
+    before = F.coalesce(
+        F.sum("_rows").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+    )
+    mapping = counts.select("_bucket", F.floor(before / F.lit(rows_per_chunk)).cast("long").alias(_CHUNK))
+    return df.withColumn("_bucket", bucket).join(F.broadcast(mapping), "_bucket", "left").drop("_bucket")
+
+
 def running_max_before(
     df: DataFrame,
     order_cols: Sequence[str],
@@ -105,31 +145,18 @@ def running_max_before(
     value_col: str,
     out_col: str,
     rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
-    max_chunks: int = 100_000,
+    max_buckets: int = DEFAULT_MAX_BUCKETS,
     span: DataFrame | None = None,
 ) -> DataFrame:
     """Adds ``out_col``: the greatest ``value_col`` among rows strictly earlier
     in the global order ``order_cols`` (ascending; null when there is none).
 
-    ``time_col`` is a non-null long that leads ``order_cols``; chunks are equal
-    slices of its range, about ``rows_per_chunk`` rows each on average and at
-    most ``max_chunks`` of them, so the carried table has a proven size bound
-    and is broadcast.  ``span``, when given, is a cheaper table holding the
-    same ``time_col`` values (or a superset) to size the chunks from.
+    ``time_col`` is a non-null long that leads ``order_cols``.  Rows are cut
+    into ``balanced_chunks``; each chunk computes its running maximum in its
+    own task, and the maxima of all earlier chunks (one row per chunk, at most
+    ``max_buckets`` rows, so broadcast) are carried in.
     """
-    t = F.col(time_col)
-    # One scalar subquery for all three figures (identical subqueries are
-    # computed once).
-    source = span if span is not None else df
-    stats = source.agg(F.struct(F.count(F.lit(1)).alias("n"), F.min(t).alias("lo"), F.max(t).alias("hi"))).scalar()
-    n, lo, hi = stats.getField("n"), stats.getField("lo"), stats.getField("hi")
-    chunks = F.least(
-        F.lit(max_chunks).cast("long"),
-        F.greatest(F.lit(1).cast("long"), F.ceil(n / F.lit(rows_per_chunk)).cast("long")),
-    )
-    idx = F.floor((t - lo).cast("double") * chunks.cast("double") / (hi - lo + F.lit(1)).cast("double")).cast("long")
-    chunked = df.withColumn(_CHUNK, F.least(idx, chunks - F.lit(1)))
-
+    chunked = balanced_chunks(df, time_col, rows_per_chunk, max_buckets, span)
     before = Window.partitionBy(_CHUNK).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
     within = chunked.withColumn("_within", F.max(value_col).over(before))
     earlier = Window.orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)

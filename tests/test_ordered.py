@@ -47,11 +47,24 @@ def test_running_max_before_matches_brute_force(spark):
     rnd = random.Random(3)
     rows = [(i, rnd.randint(0, 1000), None if rnd.random() < 0.1 else rnd.randint(0, 10**6)) for i in range(300)]
     df = spark.createDataFrame(rows, "pos long, ts long, v long")
-    for per_chunk in (1, 13, 10**6):
-        got = {r.pos: r.prior for r in running_max_before(df, ["ts", "pos"], "ts", "v", "prior", per_chunk).collect()}
+    for per_chunk, buckets in ((1, 10**5), (13, 10**5), (13, 7), (10**6, 10**5)):
+        got = {r.pos: r.prior for r in running_max_before(df, ["ts", "pos"], "ts", "v", "prior", per_chunk, buckets).collect()}
         ordered = sorted(rows, key=lambda r: (r[1], r[0]))
         best = None
         for pos, _, v in ordered:
             assert got[pos] == best, (per_chunk, pos)
             if v is not None:
                 best = v if best is None else max(best, v)
+
+
+def test_balanced_chunks_spread_a_burst(spark):
+    from marketlens.operators.ordered import balanced_chunks
+
+    # 900 rows within 1% of the time span, 100 rows over the rest: ten equal
+    # time slices would put the whole burst in one chunk.
+    rows = [(i, 1_000_000 + i * 1_000) for i in range(900)] + [(900 + i, 2_000_000 + i * 864_000) for i in range(100)]
+    df = spark.createDataFrame(rows, "pos long, ts long")
+    sizes = [r["count"] for r in balanced_chunks(df, "ts", rows_per_chunk=100, max_buckets=100_000).groupBy("_chunk").count().collect()]
+    assert len(sizes) >= 9 and max(sizes) <= 200
+    ordered = balanced_chunks(df, "ts", rows_per_chunk=100, max_buckets=100_000).orderBy("ts").collect()
+    assert [r._chunk for r in ordered] == sorted(r._chunk for r in ordered)
