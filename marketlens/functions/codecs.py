@@ -33,9 +33,26 @@ def parse_order_value(value: Column | str) -> Column:
     return F.from_json(_col(value).cast("string"), _DECODE_SCHEMA, _DECODE_OPTIONS)
 
 
-def is_malformed(parsed: Column) -> Column:
-    """True when ``parse_order_value`` rejected the message."""
-    return parsed.isNull() | parsed.getField(CORRUPT_FIELD).isNotNull()
+# A text field whose JSON value is not a string or null: the key, a colon, all
+# white space (possessively, so it cannot give back a blank), then anything but
+# a quote or "null".  Quotes inside JSON strings are escaped, so the pattern
+# only meets real keys.  Spark's JSON reader would turn such a
+# number or boolean into text instead of rejecting the message.
+_TEXT_KEYS = "|".join(c for c in ORDER_COLUMNS if c != "price")
+_MISTYPED_TEXT = rf'"({_TEXT_KEYS})"\s*:\s*+(?!"|null\b)'
+
+
+def has_mistyped_text_field(value: Column | str) -> Column:
+    """True when a text field of the raw JSON holds a number, boolean, array
+    or object."""
+    return _col(value).cast("string").rlike(_MISTYPED_TEXT)
+
+
+def is_malformed(parsed: Column, value: Column | str | None = None) -> Column:
+    """True when ``parse_order_value`` rejected the message, or (given the raw
+    ``value``) a text field holds a value of another JSON type."""
+    bad = parsed.isNull() | parsed.getField(CORRUPT_FIELD).isNotNull()
+    return bad if value is None else bad | F.coalesce(has_mistyped_text_field(value), F.lit(False))
 
 
 def order_fields(parsed: Column) -> list[Column]:

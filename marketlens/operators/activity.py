@@ -49,7 +49,7 @@ def decode_messages(records: DataFrame) -> DataFrame:
     # generators), parsing each message several times.
     parsed = F.explode(F.array(parse_order_value(F.col("value")))).alias("_o")
     staged = records.select(*keep, "value", parsed)
-    bad = is_malformed(F.col("_o"))
+    bad = is_malformed(F.col("_o"), F.col("value"))
     decoded = staged.select(*keep, "value", bad.alias("_bad"), *order_fields(F.col("_o")))
     reason = F.when(F.col("_bad"), F.lit(MALFORMED)).when(
         event_time(F.col("order_date")).isNull(), F.lit(BAD_ORDER_DATE)

@@ -25,14 +25,20 @@ def test_decode_and_validate(spark):
     no_offset = json.dumps({**GOOD, "order_date": "2024-12-30 10:15:00"})
     # Made-up malformed messages for the test.
     quoted_price = json.dumps({**GOOD, "price": "12.5"})
-    values = [escaped, literal, extra, missing, no_offset, quoted_price, "ping", literal[:40], "", "[1, 2]"]
+    numeric_id = json.dumps({**GOOD, "customer_id": 5})
+    boolean_status = json.dumps({**GOOD, "status": True})
+    quoted_key_in_text = json.dumps({**GOOD, "customer_id": 'say "location": 5', "seller_id": None})
+    values = [escaped, literal, extra, missing, no_offset, quoted_price, "ping", literal[:40], "", "[1, 2]",
+              numeric_id, boolean_status, quoted_key_in_text]
     records = _records(spark, values)
     decoded = {r.offset: r for r in decode_orders(records).collect()}
-    assert sorted(decoded) == [0, 1, 2, 3, 4]
+    assert sorted(decoded) == [0, 1, 2, 3, 4, 12]
     assert decoded[0].location == decoded[1].location == "Kızılyaka"
     assert decoded[3].seller_id is None and decoded[2].price == 12.5
     reasons = {r.offset: r.reason for r in validate_order_messages(records).collect()}
-    assert reasons == {4: "bad_order_date", 5: "malformed", 6: "malformed", 7: "malformed", 8: "malformed", 9: "malformed"}
+    assert reasons == {4: "bad_order_date", 5: "malformed", 6: "malformed", 7: "malformed", 8: "malformed",
+                       9: "malformed", 10: "malformed", 11: "malformed"}
+    assert decoded[12].customer_id == 'say "location": 5' and decoded[12].seller_id is None
 
 
 def test_encode_activity_round_trip(spark):
