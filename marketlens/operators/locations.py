@@ -60,8 +60,8 @@ def approx_top_selling_location(
     distinct locations than the sketch tracks, and otherwise estimates with a
     bounded error.  Every tracked location whose estimate equals the
     product's highest estimate is returned (ties kept, so the sketch is read
-    out in full) with ``approx_order_count``; unsold products give a null
-    location and 0.
+    out in full) with ``approx_order_count``.  Products without counted
+    orders (unsold, or every order id null) give a null location and 0.
     """
     counted = orders.where(F.col("order_id").isNotNull())
     sketched = counted.groupBy("product_id").agg(
