@@ -202,10 +202,35 @@ def late_message_audit(
     The running maximum never sends all records to one task; see
     ``ordered.running_max_before``.
     """
+    late = _late_rows(records, delay_ms, window_ms, rows_per_chunk, max_buckets)
+    return late.select("partition", "offset", "window_end_ms", "watermark_ms")
+
+
+def late_rows_by_window(
+    records: DataFrame,
+    delay_ms: int = WINDOW_MS,
+    window_ms: int = WINDOW_MS,
+    rows_per_chunk: int = 1_000_000,
+    max_buckets: int = 200_000,
+) -> DataFrame:
+    """Per location and window end: ``late_rows``, the usable messages that
+    arrived after the window closed (as in ``late_message_audit``), and
+    ``max_lateness_ms``, how far the watermark had passed the window's end
+    when the latest of them arrived.  A measure for sizing the watermark delay:
+    a delay larger by ``max_lateness_ms`` would have counted them."""
+    late = _late_rows(records, delay_ms, window_ms, rows_per_chunk, max_buckets)
+    return late.groupBy("location", "window_end_ms").agg(
+        F.count(F.lit(1)).alias("late_rows"),
+        F.max(F.col("watermark_ms") - F.col("window_end_ms")).alias("max_lateness_ms"),
+    )
+
+
+def _late_rows(records: DataFrame, delay_ms: int, window_ms: int, rows_per_chunk: int, max_buckets: int) -> DataFrame:
     decoded = decode_messages(records).where(F.col("reason").isNull())
     rows = decoded.select(
         "partition",
         "offset",
+        "location",
         F.unix_micros("timestamp").alias("_ts"),
         F.unix_millis(event_time(F.col("order_date"))).alias("_ev"),
     )
@@ -217,12 +242,12 @@ def late_message_audit(
     late = flagged.select(
         "partition",
         "offset",
+        "location",
         window_end_millis(F.col("_ev"), window_ms).alias("window_end_ms"),
         (F.col("_prior") - F.lit(delay_ms)).alias("watermark_ms"),
     )
     return late.where(F.col("window_end_ms") <= F.col("watermark_ms"))
 
-
 # Reference SQL (DuckDB) over ``order_messages``: which records decode, their
 # fields, and the results built on them.
 _STRING_FIELDS = ("customer_id", "location", "seller_id", "order_date", "order_id", "product_id", "status")
@@ -255,13 +280,21 @@ SELECT CAST(count(DISTINCT seller_id) + max(CASE WHEN seller_id IS NULL THEN 1 E
        ms - (ms % 300000 + 300000) % 300000 + 300000 AS date
 FROM e WHERE ms IS NOT NULL GROUP BY location, date"""
 
-LATE_MESSAGE_AUDIT_SQL = _MESSAGES_SQL + """
-SELECT "partition", "offset", window_end_ms, watermark_ms FROM (
-  SELECT "partition", "offset", ms - (ms % 300000 + 300000) % 300000 + 300000 AS window_end_ms,
+_LATE_SQL = _MESSAGES_SQL + """,
+late AS (
+  SELECT * FROM (
+  SELECT "partition", "offset", location, ms - (ms % 300000 + 300000) % 300000 + 300000 AS window_end_ms,
          max(ms) OVER (ORDER BY "timestamp", "partition", "offset"
                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 300000 AS watermark_ms
   FROM e WHERE ms IS NOT NULL)
-WHERE window_end_ms <= watermark_ms"""
+  WHERE window_end_ms <= watermark_ms)"""
+
+LATE_MESSAGE_AUDIT_SQL = _LATE_SQL + """
+SELECT "partition", "offset", window_end_ms, watermark_ms FROM late"""
+
+LATE_ROWS_BY_WINDOW_SQL = _LATE_SQL + """
+SELECT location, window_end_ms, count(*) AS late_rows, max(watermark_ms - window_end_ms) AS max_lateness_ms
+FROM late GROUP BY location, window_end_ms"""
 
 PROJECT_ORDERS_SQL = f"""
 SELECT seller_id, product_id, location, make_timestamp({sql_event_millis('order_date')} * 1000) AS event_time

@@ -234,6 +234,10 @@ def late_message_audit(spark: SparkSession, folder: str) -> DataFrame:
     return ACT.late_message_audit(order_messages(spark, folder))
 
 
+def late_rows_by_window(spark: SparkSession, folder: str) -> DataFrame:
+    return ACT.late_rows_by_window(order_messages(spark, folder))
+
+
 def reconcile_product_report(spark: SparkSession, folder: str) -> DataFrame:
     """The product report written as JSON to a fresh folder and read back,
     diffed against the report itself: no rows when the round trip is exact."""
