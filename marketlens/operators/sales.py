@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.functions.dates import order_day, sql_day
 from marketlens.functions.money import DEFAULT_SCALE, price_units, units_to_amount
 from marketlens.functions.status import DEFAULT_REVERSALS, DEFAULT_SALES, sale_sign
 from marketlens.operators.catalog import catalog_listings
@@ -94,6 +95,46 @@ def net_sales(
     )
 
 
+
+def seller_location_activity(
+    orders: DataFrame,
+    sales: Sequence[str] = DEFAULT_SALES,
+    reversals: Sequence[str] = DEFAULT_REVERSALS,
+    scale: int = DEFAULT_SCALE,
+    zone: str = "UTC",
+) -> DataFrame:
+    """Per seller and order day (fixed millisecond pattern, ``zone`` days; rows
+    without a readable day are left out): ``order_rows`` (non-null
+    ``order_id``, every status), ``locations`` (distinct exact location values,
+    null counted as one) and net sales as a count and an exact price sum.
+
+    Two-stage aggregation: per (seller, day, location) first, then per
+    (seller, day), so a large seller's locations spread over all partitions.
+    """
+    sign = sale_sign("status", sales, reversals)
+    units = price_units("price", scale)
+    counted = F.col("order_id").isNotNull()
+    dated = orders.withColumn("day", order_day("order_date", zone)).where(F.col("day").isNotNull())
+    per_location = dated.groupBy("seller_id", "day", "location").agg(
+        F.count("order_id").alias("n"),
+        F.sum(F.when(counted, sign)).alias("net_n"),
+        F.sum(F.when(sign != 0, sign * units)).alias("net_units"),
+    )
+    per_day = per_location.groupBy("seller_id", "day").agg(
+        F.sum("n").alias("order_rows"),
+        F.count(F.lit(1)).alias("locations"),
+        F.sum("net_n").alias("net_n"),
+        F.sum("net_units").alias("net_units"),
+    )
+    return per_day.select(
+        "seller_id",
+        "day",
+        F.col("order_rows").cast("long").alias("order_rows"),
+        F.col("locations").cast("long").alias("locations"),
+        F.coalesce(F.col("net_n"), F.lit(0)).cast("long").alias("net_sales_amount"),
+        units_to_amount(F.coalesce(F.col("net_units"), F.lit(0)), scale).alias("net_sales_price"),
+    )
+
 # Reference SQL (DuckDB): the catalog left-joined to orders, then one grouped
 # pass; sums go through DECIMAL so they are exact.
 SALES_TOTALS_SQL = """
@@ -120,3 +161,15 @@ SELECT order_id, status,
   AS sale_sign
 FROM purchases
 """
+
+SELLER_LOCATION_ACTIVITY_SQL = f"""
+WITH d AS (SELECT *, {sql_day('order_date')} AS day FROM purchases)
+SELECT seller_id, day, CAST(count(order_id) AS BIGINT) AS order_rows,
+  CAST(count(DISTINCT location) + max(CASE WHEN location IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS locations,
+  CAST(count(CASE WHEN status = 'Created' THEN order_id END)
+     - count(CASE WHEN status IN ('Cancelled', 'Returned') THEN order_id END) AS BIGINT) AS net_sales_amount,
+  CAST(coalesce(sum(CASE WHEN status = 'Created' THEN CAST(price AS DECIMAL(18,3))
+                         WHEN status IN ('Cancelled', 'Returned') THEN -CAST(price AS DECIMAL(18,3)) END), 0)
+       AS DOUBLE) AS net_sales_price
+FROM d WHERE day IS NOT NULL GROUP BY seller_id, day
+"""

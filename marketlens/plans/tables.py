@@ -88,6 +88,10 @@ def sales_totals(spark: SparkSession, folder: str) -> DataFrame:
     return SAL.sales_totals(*_both(spark, folder))
 
 
+def seller_location_activity(spark: SparkSession, folder: str) -> DataFrame:
+    return SAL.seller_location_activity(purchases(spark, folder))
+
+
 # --- recent sales ------------------------------------------------------------------
 
 def last_selling_day(spark: SparkSession, folder: str) -> DataFrame:
