@@ -66,19 +66,6 @@ def repeated_order_messages(records: DataFrame) -> DataFrame:
     )
 
 
-def _normal_form(text: str | None) -> str | None:
-    if text is None:
-        return None
-    return unicodedata.normalize("NFC", text).strip().lower()
-
-
-@F.pandas_udf(T.StringType())
-def normal_location(values: pd.Series) -> pd.Series:
-    """NFC, surrounding white space removed, Unicode default lower case (no
-    locale: dotted and dotless i stay apart)."""
-    return values.map(_normal_form)
-
-
 def location_variants(orders: DataFrame) -> DataFrame:
     """Normal forms shared by two or more exact location spellings, with the
     number of spellings and of order rows carrying any of them.
@@ -91,6 +78,15 @@ def location_variants(orders: DataFrame) -> DataFrame:
         .groupBy("location")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
+
+    # Defined here so the function travels to the Python workers by value and
+    # they need nothing but the standard library and pandas.
+    def normal_forms(values: pd.Series) -> pd.Series:
+        """NFC, surrounding white space removed, Unicode default lower case
+        (no locale: dotted and dotless i stay apart)."""
+        return values.map(lambda text: None if text is None else unicodedata.normalize("NFC", text).strip().lower())
+
+    normal_location = F.pandas_udf(normal_forms, T.StringType())
     return (
         per_value.withColumn("norm_location", normal_location("location"))
         .groupBy("norm_location")
