@@ -40,14 +40,14 @@ def shingles(texts: list[str | None], known: WordHashes) -> tuple[np.ndarray, np
     """
     words = [words_of(x) for x in texts]
     lengths = np.array([len(w) for w in words])
-    pad = [b" "] * (SHINGLE_WORDS - 1)
+    pad = [b" "] * SHINGLE_WORDS
     hashes = known.of([x for w in words for x in (*w, *pad)])
     rolled = np.zeros(len(hashes) - SHINGLE_WORDS + 1, np.uint64)
     for k in range(SHINGLE_WORDS):
         rolled = rolled * MIX + spread(hashes[k:len(rolled) + k])
     n = np.maximum(1, lengths - SHINGLE_WORDS + 1)
     text = np.repeat(np.arange(len(texts)), n)
-    starts = np.concatenate([[0], np.cumsum(lengths + SHINGLE_WORDS - 1)[:-1]])
+    starts = np.concatenate([[0], np.cumsum(lengths + SHINGLE_WORDS)[:-1]])
     within = np.arange(len(text)) - np.repeat(np.cumsum(n) - n, n)
     # 44 bits of hash below 20 bits of text number sort both at once.
     keys = (text.astype(np.uint64) << np.uint64(44)) | (spread(rolled[np.repeat(starts, n) + within]) >> np.uint64(20))
