@@ -16,15 +16,15 @@ from marketlens.llm.mixing import mix_sources
 from marketlens.llm.near_copies import near_copies
 from marketlens.llm.packing import sequences
 from marketlens.llm.text import word_count
-from marketlens.llm.toxicity import TOXIC_SCORE, learn_examples, score_toxicity
+from marketlens.llm.toxicity import TOXIC_SCORE, learn_examples, toxicity
 from marketlens.session import run_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that score as toxic against the labelled examples in ``labels``."""
     labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet")
-    toxic = score_toxicity(docs, learn_examples(docs, labels)).where(F.col("score") >= TOXIC_SCORE)
-    return docs.join(toxic.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    score = toxicity(docs, learn_examples(docs, labels))["score"]
+    return docs.where(score < TOXIC_SCORE)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

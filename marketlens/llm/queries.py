@@ -76,9 +76,10 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learnt from the labels of three quarters of the ids."""
     docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
     held_out = id_remainder(F.col("doc_id"), 4) == 2
-    scored = TOX.score_toxicity(docs, TOX.learn_examples(docs, labels.where(~held_out)))
-    return scored.select("doc_id", held_out.alias("held_out"), "score",
-                         (F.col("score") >= TOX.TOXIC_SCORE).cast("int").alias("predicted"), "evidence")
+    index = TOX.learn_examples(docs, labels.where(~held_out))
+    scored = docs.select("doc_id", TOX.toxicity(docs, index).alias("found"))
+    return scored.select("doc_id", held_out.alias("held_out"), "found.score",
+                         (F.col("found.score") >= TOX.TOXIC_SCORE).cast("int").alias("predicted"), "found.evidence")
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Labelled documents of each class in the index, at most.
@@ -153,8 +153,8 @@ def learn_examples(docs: DataFrame, labels: DataFrame, per_class: int = EXAMPLES
     return ExampleIndex(idf, [(r["doc_id"], r["toxic"], r["counts"]) for r in examples], base_rate)
 
 
-def score_toxicity(docs: DataFrame, index: ExampleIndex) -> DataFrame:
-    """``doc_id, score, evidence`` for every row of ``docs`` (``doc_id, text``).
+def toxicity(docs: DataFrame, index: ExampleIndex) -> Column:
+    """``score, evidence`` of the column ``text`` of ``docs``, as one struct.
 
     ``score`` is the estimated probability that the whole text is toxic;
     ``evidence`` lists the ids of the examples that voted, nearest first.  Null
@@ -163,15 +163,16 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(vars(index))
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("score double, evidence array<long>")
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known = object.__new__(ExampleIndex)
         vars(known).update(shared.value)
         terms_of: dict[str, tuple[str, ...]] = {}
-        for batch in batches:
-            if len(terms_of) > 500_000:
-                terms_of.clear()
-            scores, evidence = [], []
-            for text in batch["text"]:
+        for texts in batches:
+            rows = []
+            for text in texts:
+                if len(terms_of) > 500_000:
+                    terms_of.clear()
                 counts: dict[str, int] = {}
                 for word, n in Counter(_WORDS.findall((text or "").lower())).items():
                     terms = terms_of.get(word)
@@ -179,9 +180,7 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex) -> DataFrame:
                         terms = terms_of[word] = tuple(t for t in word_terms(word) if t in known.terms)
                     for t in terms:
                         counts[t] = counts.get(t, 0) + n
-                value, voters = known.score(counts)
-                scores.append(value)
-                evidence.append(voters)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": scores, "evidence": evidence})
+                rows.append(known.score(counts))
+            yield pd.DataFrame(rows, columns=["score", "evidence"])
 
-    return docs.select("doc_id", "text").mapInPandas(score, "doc_id long, score double, evidence array<long>")
+    return score("text")
