@@ -98,7 +98,8 @@ def draw(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray, n_texts: int
     t = np.floor(np.log(weight) / r + beta)
     a = np.log(c) - r * (t - beta) - r
     cell = text * draws + (spread(shingle) % np.uint64(draws)).astype(int)
-    order = np.lexsort((a, cell))
+    # The least value of each cell comes first; squeezed into (0, 1), one sort orders both.
+    order = np.argsort(cell + 0.5 + np.arctan(a) / 3.2)
     first = order[np.r_[True, np.diff(cell[order]) > 0]]
     drawn = np.zeros(n_texts * draws, np.uint64)
     drawn[cell[first]] = spread(shingle[first] * MIX + t[first].astype(np.int64).view(np.uint64)) | np.uint64(1)
@@ -155,10 +156,12 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, weights: np.ndarray, simila
                 alike.append(both >= similarity * (x.sum() + y.sum() - both) - 1e-9)
             yield frame.loc[alike, ["doc_id", "centre"]]
 
+    # A centre may have very many pairs: by a key of its own, Spark can split them.
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    centres = texts.select(F.col("doc_id").alias("centre"), F.col("text").alias("centre_text"))
-    return (pairs.join(texts, "doc_id").join(centres, "centre").select("doc_id", "centre", "text", "centre_text")
-            .mapInPandas(compare, "doc_id long, centre long"))
+    centres = (texts.join(pairs.select(F.col("centre").alias("doc_id")).distinct(), "doc_id")
+               .select(F.xxhash64("doc_id").alias("key"), F.col("doc_id").alias("centre"), F.col("text").alias("centre_text")))
+    return (pairs.join(texts, "doc_id").withColumn("key", F.xxhash64("centre")).join(centres, ["key", "centre"])
+            .select("doc_id", "centre", "text", "centre_text").mapInPandas(compare, "doc_id long, centre long"))
 
 
 def _links(docs: DataFrame, weights: np.ndarray) -> DataFrame:
@@ -169,11 +172,12 @@ def _links(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     # The least edited text of a group shares the fullest buckets.
     central = rows.groupBy("doc_id").agg(F.sum(F.log2("n")).alias("weight"))
     left = rows.select("bucket", "doc_id").join(central, "doc_id").checkpoint()
+    texts = docs.select("doc_id", "text").join(left.select("doc_id").distinct(), "doc_id", "left_semi").checkpoint()
     links = None
     while True:
         centres = left.groupBy("bucket").agg(F.max(F.struct("weight", "doc_id"))["doc_id"].alias("centre"), F.count(F.lit(1)).alias("n"))
         pairs = left.join(centres.where("n > 1"), "bucket").where("doc_id <> centre").select("doc_id", "centre").distinct()
-        found = similar_pairs(pairs, docs, weights).checkpoint()
+        found = similar_pairs(pairs, texts, weights).checkpoint()
         links = found if links is None else links.unionByName(found)
         if found.isEmpty():
             return links
