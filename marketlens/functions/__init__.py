@@ -11,7 +11,7 @@ from marketlens.functions.dates import (
     parse_order_time,
     window_end_millis,
 )
-from marketlens.functions.money import price_units, units_to_amount
+from marketlens.functions.money import price_sum, to_amount
 
 __all__ = [
     "DEFAULT_REVERSALS",
@@ -23,6 +23,6 @@ __all__ = [
     "order_day",
     "parse_order_time",
     "window_end_millis",
-    "price_units",
-    "units_to_amount",
+    "price_sum",
+    "to_amount",
 ]

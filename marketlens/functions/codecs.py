@@ -14,8 +14,14 @@ from pyspark.sql import types as T
 from marketlens.schemas import ACTIVITY_COLUMNS, ORDER_COLUMNS, ORDER_SCHEMA
 
 CORRUPT_FIELD = "_corrupt_record"
-_DECODE_SCHEMA = T.StructType(ORDER_SCHEMA.fields + [T.StructField(CORRUPT_FIELD, T.StringType(), True)])
-_DECODE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
+# The value is parsed as the only element of a list: text after the object, or a
+# second object, then breaks the list instead of passing unseen.
+_DECODE_SCHEMA = T.StructType([T.StructField("orders", T.ArrayType(ORDER_SCHEMA), True),
+                               T.StructField(CORRUPT_FIELD, T.StringType(), True)])
+_TWICE_SCHEMA = T.StructType([T.StructField("orders", T.ArrayType(T.ArrayType(ORDER_SCHEMA)), True),
+                              T.StructField(CORRUPT_FIELD, T.StringType(), True)])
+_DECODE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD,
+                   "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _col(c: Column | str) -> Column:
@@ -23,41 +29,51 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_order_value(value: Column | str) -> Column:
-    """Struct of the order fields plus the corrupt-record field.
+    """The parsed message, for ``is_malformed`` and ``order_fields``.
 
     The value is UTF-8 bytes (or text) of one JSON object.  Unknown keys are
     ignored, absent keys give null, escaped and literal non-ASCII letters decode
-    alike.  A value that is not a JSON object with fields of the declared types
-    comes back with the corrupt-record field set, or as a null struct.
+    alike.
     """
-    return F.from_json(_col(value).cast("string"), _DECODE_SCHEMA, _DECODE_OPTIONS)
+    listed = F.concat(F.lit('{"orders":['), _col(value).cast("string"), F.lit("]}"))
+    return F.from_json(listed, _DECODE_SCHEMA, _DECODE_OPTIONS)
 
 
-# A text field whose JSON value is not a string or null: the key, a colon, all
-# white space (possessively, so it cannot give back a blank), then anything but
-# a quote or "null".  Quotes inside JSON strings are escaped, so the pattern
-# only meets real keys.  Spark's JSON reader would turn such a
-# number or boolean into text instead of rejecting the message.
-_TEXT_KEYS = "|".join(c for c in ORDER_COLUMNS if c != "price")
-_MISTYPED_TEXT = rf'"({_TEXT_KEYS})"\s*:\s*+(?!"|null\b)'
+# Spark's JSON reader turns a number or boolean in a text field into text.  This
+# pattern finds the messages that may hold one, in any object; only they are
+# parsed again, with their types.
+_CLOSES_LIST = r"\}\s*\]\s*,"  # may close the list around the message
+_TEXT_KEYS = [c for c in ORDER_COLUMNS if c != "price"]
+_SUSPECT = rf'"({"|".join(_TEXT_KEYS)})"\s*:\s*+(?!"|null\b)'
 
 
-def has_mistyped_text_field(value: Column | str) -> Column:
-    """True when a text field of the raw JSON holds a number, boolean, array
-    or object."""
-    return _col(value).cast("string").rlike(_MISTYPED_TEXT)
+def _has_wrong_types(value: Column) -> Column:
+    """True unless the value is an object whose text fields hold strings or null."""
+    typed = F.try_parse_json(value)
+    fields = [F.coalesce(F.schema_of_variant(F.variant_get(typed, f"$.{key}", "variant")), F.lit("VOID")) for key in _TEXT_KEYS]
+    wrong = typed.isNull()
+    for field in fields:
+        wrong = wrong | ~field.isin("STRING", "VOID")
+    return wrong
 
 
-def is_malformed(parsed: Column, value: Column | str | None = None) -> Column:
-    """True when ``parse_order_value`` rejected the message, or (given the raw
-    ``value``) a text field holds a value of another JSON type."""
-    bad = parsed.isNull() | parsed.getField(CORRUPT_FIELD).isNotNull()
-    return bad if value is None else bad | F.coalesce(has_mistyped_text_field(value), F.lit(False))
+def is_malformed(parsed: Column, value: Column | str) -> Column:
+    """True unless the message is valid UTF-8 text of one JSON object whose
+    order fields, where present, have their declared types or are null."""
+    text, orders = _col(value).cast("string"), parsed.getField("orders")
+    whole = parsed.getField(CORRUPT_FIELD).isNull() & (F.size(orders) == 1) & F.get(orders, F.lit(0)).isNotNull()
+    usable = F.coalesce(whole & F.is_valid_utf8(text), F.lit(False))
+    # Text that closes one list around it by its own brackets cannot also close two.
+    twice = F.from_json(F.concat(F.lit('{"orders":[['), text, F.lit("]]}")), _TWICE_SCHEMA, _DECODE_OPTIONS)
+    return (F.when(~usable, True)
+            .when(text.rlike(_CLOSES_LIST) & twice.getField(CORRUPT_FIELD).isNotNull(), True)
+            .when(text.rlike(_SUSPECT), _has_wrong_types(text)).otherwise(False))
 
 
 def order_fields(parsed: Column) -> list[Column]:
     """The eight order columns of a parsed message, in declared order."""
-    return [parsed.getField(name).alias(name) for name in ORDER_COLUMNS]
+    order = F.get(parsed.getField("orders"), F.lit(0))
+    return [order.getField(name).alias(name) for name in ORDER_COLUMNS]
 
 
 def encode_activity_value(

@@ -20,20 +20,20 @@ from pyspark.sql import functions as F
 
 # Grammar of the plain cast reader: a date, or a date, 'T' or a space, a time
 # with seconds, an optional fraction and an optional offset.
-_CAST_DATE_ONLY = r"^\d{4}-\d{2}-\d{2}$"
-_CAST_DATE_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
-_HAS_OFFSET = r"(Z|[+-]\d{2}:\d{2})$"
+_CAST_DATE_ONLY = r"^\d{4}-\d{2}-\d{2}\z"
+_CAST_DATE_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
+_HAS_OFFSET = r"(Z|[+-]\d{2}:\d{2})\z"
 
 # Fixed pattern of the day reader: exactly three fraction digits and an offset.
 DAY_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
-_DAY_TEXT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}(Z|[+-]\d{2}:\d{2})$"
+_DAY_TEXT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}(Z|[+-]\d{2}:\d{2})\z"
 
 # Zoned reader: minutes required, seconds and a 1-9 digit fraction optional, a
 # required offset, then an optional bracketed zone id that does not change the
 # instant.
 ZONED_PATTERN = "yyyy-MM-dd'T'HH:mm[:ss[.SSSSSSSSS]]XXX"
 _ZONED_TEXT = (
-    r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})(\[[^\[\]]+\])?$"
+    r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})(\[[^\[\]]+\])?\z"
 )
 
 _MICROS_PER_DAY = 86_400_000_000

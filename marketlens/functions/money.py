@@ -1,28 +1,53 @@
 """Exact sums of prices.
 
 Summing doubles gives results whose last bits depend on row order, so two
-runs, or Spark and another engine, can disagree.  Prices carry at most
-``scale`` decimals (three: sub-cent values exist), so each price is turned into
-a whole number of 1/10**scale units, summed as a 64-bit integer (exact, and
-fast inside generated code, unlike wide decimals), and turned back into a
-double once at the end: the nearest double to the exact decimal sum.
+runs, or Spark and another engine, can disagree.  Nearly all prices have at most
+three decimals: those are summed as 64-bit counts of thousandths, which is exact
+and fast inside generated code.  All other prices are summed as wide decimals
+with nine decimals.  The sum turns into a double once, at the end.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DEFAULT_SCALE = 3
+#: Prices with more decimals than this are rounded to it.
+SCALE = 9
+_SUM = f"decimal(38,{SCALE})"
+
+
+def _col(c: Column | str) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
+def price_sum(price: Column | str, sign: Column | None = None) -> Column:
+    """Aggregate: the exact sum of the prices, each taken with ``sign`` (-1, 0 or 1) if given.
+
+    Null prices, those that are not finite and those of 10**18 or more have no
+    part in the sum; a sum without any part is null.  A price with sign 0 has no
+    part either.
+    """
+    p = _col(price)
+    thousandths = F.round(p * F.lit(1000.0))
+    small = (F.abs(p) < F.lit(1e9)) & (thousandths / F.lit(1000.0) == p)
+    fast = F.when(small, thousandths.cast("long"))
+    wide = F.when(~small, p.try_cast(f"decimal(27,{SCALE})"))
+    if sign is not None:
+        fast = F.when(sign != 0, fast * sign)
+        wide = F.when(sign > 0, wide).when(sign < 0, -wide)
+    fast = F.sum(fast).cast("decimal(20,0)") * F.lit(Decimal("0.001"))
+    wide = F.sum(wide)
+    return F.coalesce(fast + wide, fast, wide).cast(_SUM)
 
 
-def price_units(price: Column | str, scale: int = DEFAULT_SCALE) -> Column:
-    """Price as a long count of 1/10**scale units; null stays null."""
-    p = F.col(price) if isinstance(price, str) else price
-    return F.round(p * F.lit(10**scale)).cast("long")
+def times(count: Column | str, amount: Column | str) -> Column:
+    """``amount``, a price sum, taken ``count`` times; exact."""
+    return _col(amount).cast(f"decimal(29,{SCALE})") * _col(count).cast("decimal(8,0)")
 
 
-def units_to_amount(units: Column | str, scale: int = DEFAULT_SCALE) -> Column:
-    """Turn a (summed) unit count back into a double amount."""
-    u = F.col(units) if isinstance(units, str) else units
-    return (u.cast("double") / F.lit(float(10**scale))).cast("double")
+def to_amount(amount: Column | str) -> Column:
+    """A price sum as the nearest double."""
+    return _col(amount).cast("double")

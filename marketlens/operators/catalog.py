@@ -103,12 +103,12 @@ def duplicate_catalog_ids(products: DataFrame) -> DataFrame:
 
 
 def _loose_id(c: str):
-    return F.lower(F.trim(F.col(c)))
+    return F.lower(F.regexp_replace(F.col(c), r"(?U)^\s+|\s+\z", ""))
 
 
 def near_match_product_ids(orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Order ids that miss the catalog but equal a catalog id after trimming
-    spaces and lower-casing both, with the catalog spelling and the number of
+    """Order ids that miss the catalog but equal a catalog id after removing
+    white space around them and lower-casing both, with the catalog spelling and the number of
     order rows carrying the id."""
     order_ids = (
         orders.where(F.col("product_id").isNotNull())

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.dates import order_day, sql_day
-from marketlens.functions.money import DEFAULT_SCALE, price_units, units_to_amount
+from marketlens.functions.money import price_sum, times, to_amount
 from marketlens.functions.status import DEFAULT_REVERSALS, DEFAULT_SALES, sale_sign
 from marketlens.operators.catalog import catalog_listings
 
@@ -36,17 +36,15 @@ def product_sales_partials(
     orders: DataFrame,
     sales: Sequence[str] = DEFAULT_SALES,
     reversals: Sequence[str] = DEFAULT_REVERSALS,
-    scale: int = DEFAULT_SCALE,
 ) -> DataFrame:
-    """Per order ``product_id``: gross and net counts and price units, one pass."""
+    """Per order ``product_id``: gross and net counts and price sums, one pass."""
     sign = sale_sign("status", sales, reversals)
-    units = price_units("price", scale)
     counted = F.col("order_id").isNotNull()
     return orders.groupBy("product_id").agg(
         F.count("order_id").alias("gross_n"),
-        F.sum(units).alias("gross_units"),
+        price_sum("price").alias("gross_price"),
         F.sum(F.when(counted, sign)).alias("net_n"),
-        F.sum(F.when(sign != 0, sign * units)).alias("net_units"),
+        price_sum("price", sign).alias("net_price"),
     )
 
 
@@ -55,7 +53,6 @@ def sales_totals(
     products: DataFrame,
     sales: Sequence[str] = DEFAULT_SALES,
     reversals: Sequence[str] = DEFAULT_REVERSALS,
-    scale: int = DEFAULT_SCALE,
     dedup_catalog: bool = False,
 ) -> DataFrame:
     """One row per distinct catalog id: net and gross counts and price sums.
@@ -63,21 +60,21 @@ def sales_totals(
     Unsold products give (0, 0.0, 0, null).  With ``dedup_catalog`` an id
     listed several times counts its orders once.
     """
-    partials = product_sales_partials(orders, sales, reversals, scale)
+    partials = product_sales_partials(orders, sales, reversals)
     k = F.col("listings")
     joined = catalog_listings(products, dedup_catalog).join(partials, "product_id", "left")
     return joined.select(
         "product_id",
         F.coalesce(k * F.col("net_n"), F.lit(0)).cast("long").alias("net_sales_amount"),
-        units_to_amount(F.coalesce(k * F.col("net_units"), F.lit(0)), scale).alias("net_sales_price"),
+        to_amount(F.coalesce(times(k, "net_price"), F.lit(0))).alias("net_sales_price"),
         F.coalesce(k * F.col("gross_n"), F.lit(0)).cast("long").alias("gross_sales_amount"),
-        units_to_amount(k * F.col("gross_units"), scale).alias("gross_sales_price"),
+        to_amount(times(k, "gross_price")).alias("gross_sales_price"),
     )
 
 
-def gross_sales(orders: DataFrame, products: DataFrame, scale: int = DEFAULT_SCALE) -> DataFrame:
+def gross_sales(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Per catalog id: order rows and price sum over every status."""
-    return sales_totals(orders, products, scale=scale).select(
+    return sales_totals(orders, products).select(
         "product_id", "gross_sales_amount", "gross_sales_price"
     )
 
@@ -87,10 +84,9 @@ def net_sales(
     products: DataFrame,
     sales: Sequence[str] = DEFAULT_SALES,
     reversals: Sequence[str] = DEFAULT_REVERSALS,
-    scale: int = DEFAULT_SCALE,
 ) -> DataFrame:
     """Per catalog id: sales minus reversals, as a row count and a price sum."""
-    return sales_totals(orders, products, sales, reversals, scale).select(
+    return sales_totals(orders, products, sales, reversals).select(
         "product_id", "net_sales_amount", "net_sales_price"
     )
 
@@ -100,7 +96,6 @@ def seller_location_activity(
     orders: DataFrame,
     sales: Sequence[str] = DEFAULT_SALES,
     reversals: Sequence[str] = DEFAULT_REVERSALS,
-    scale: int = DEFAULT_SCALE,
     zone: str = "UTC",
 ) -> DataFrame:
     """Per seller and order day (fixed millisecond pattern, ``zone`` days; rows
@@ -112,19 +107,18 @@ def seller_location_activity(
     (seller, day), so a large seller's locations spread over all partitions.
     """
     sign = sale_sign("status", sales, reversals)
-    units = price_units("price", scale)
     counted = F.col("order_id").isNotNull()
     dated = orders.withColumn("day", order_day("order_date", zone)).where(F.col("day").isNotNull())
     per_location = dated.groupBy("seller_id", "day", "location").agg(
         F.count("order_id").alias("n"),
         F.sum(F.when(counted, sign)).alias("net_n"),
-        F.sum(F.when(sign != 0, sign * units)).alias("net_units"),
+        price_sum("price", sign).alias("net_price"),
     )
     per_day = per_location.groupBy("seller_id", "day").agg(
         F.sum("n").alias("order_rows"),
         F.count(F.lit(1)).alias("locations"),
         F.sum("net_n").alias("net_n"),
-        F.sum("net_units").alias("net_units"),
+        F.sum("net_price").alias("net_price"),
     )
     return per_day.select(
         "seller_id",
@@ -132,7 +126,7 @@ def seller_location_activity(
         F.col("order_rows").cast("long").alias("order_rows"),
         F.col("locations").cast("long").alias("locations"),
         F.coalesce(F.col("net_n"), F.lit(0)).cast("long").alias("net_sales_amount"),
-        units_to_amount(F.coalesce(F.col("net_units"), F.lit(0)), scale).alias("net_sales_price"),
+        to_amount(F.coalesce(F.col("net_price"), F.lit(0))).alias("net_sales_price"),
     )
 
 # Reference SQL (DuckDB): the catalog left-joined to orders, then one grouped
@@ -144,11 +138,11 @@ WITH j AS (
 SELECT product_id,
   CAST(count(CASE WHEN status = 'Created' THEN order_id END)
      - count(CASE WHEN status IN ('Cancelled', 'Returned') THEN order_id END) AS BIGINT) AS net_sales_amount,
-  CAST(coalesce(sum(CASE WHEN status = 'Created' THEN CAST(price AS DECIMAL(18,3))
-                         WHEN status IN ('Cancelled', 'Returned') THEN -CAST(price AS DECIMAL(18,3)) END), 0)
+  CAST(coalesce(sum(CASE WHEN status = 'Created' THEN CAST(price AS DECIMAL(38,9))
+                         WHEN status IN ('Cancelled', 'Returned') THEN -CAST(price AS DECIMAL(38,9)) END), 0)
        AS DOUBLE) AS net_sales_price,
   CAST(count(order_id) AS BIGINT) AS gross_sales_amount,
-  CAST(sum(CAST(price AS DECIMAL(18,3))) AS DOUBLE) AS gross_sales_price
+  CAST(sum(CAST(price AS DECIMAL(38,9))) AS DOUBLE) AS gross_sales_price
 FROM j GROUP BY product_id
 """
 
@@ -168,8 +162,8 @@ SELECT seller_id, day, CAST(count(order_id) AS BIGINT) AS order_rows,
   CAST(count(DISTINCT location) + max(CASE WHEN location IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS locations,
   CAST(count(CASE WHEN status = 'Created' THEN order_id END)
      - count(CASE WHEN status IN ('Cancelled', 'Returned') THEN order_id END) AS BIGINT) AS net_sales_amount,
-  CAST(coalesce(sum(CASE WHEN status = 'Created' THEN CAST(price AS DECIMAL(18,3))
-                         WHEN status IN ('Cancelled', 'Returned') THEN -CAST(price AS DECIMAL(18,3)) END), 0)
+  CAST(coalesce(sum(CASE WHEN status = 'Created' THEN CAST(price AS DECIMAL(38,9))
+                         WHEN status IN ('Cancelled', 'Returned') THEN -CAST(price AS DECIMAL(38,9)) END), 0)
        AS DOUBLE) AS net_sales_price
 FROM d WHERE day IS NOT NULL GROUP BY seller_id, day
 """

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlens.operators.pricing import price_changes
 from marketlens.plans.report import product_report
 from marketlens.schemas import PRICE_CHANGE_SCHEMA, REPORT_SCHEMA
-from marketlens.sources.files import read_orders_json, read_products_json, write_table
+from marketlens.session import run_folder
+from marketlens.sources.files import read_json_lines, read_orders_json, read_products_json, write_table
 
 
 def run_batch_job(
@@ -32,15 +33,18 @@ def run_batch_job(
 ) -> tuple[DataFrame, DataFrame]:
     """Compute and write both results; returns them read back from disk.
 
-    The two writes are separate actions over the same two inputs; each reads
-    only the columns it needs, so nothing is cached between them.
+    JSON has to be read in full for any column, so each input is read once and
+    kept as Parquet in the job's own folder; both results then read only the
+    columns they need.
     """
-    orders = read_orders_json(spark, orders_path)
-    products = read_products_json(spark, products_path)
+    staged = run_folder(spark, "batch-inputs")
+    read_orders_json(spark, orders_path).write.parquet(f"{staged}/orders")
+    read_products_json(spark, products_path).write.parquet(f"{staged}/products")
+    orders, products = spark.read.parquet(f"{staged}/orders"), spark.read.parquet(f"{staged}/products")
     write_table(product_report(orders, products, zone=zone), report_path, "json", "overwrite")
     write_table(price_changes(orders, products), changes_path, "json", "overwrite")
-    report = spark.read.schema(REPORT_SCHEMA).json(report_path)
-    changes = spark.read.schema(PRICE_CHANGE_SCHEMA).json(changes_path)
+    report = read_json_lines(spark, report_path, REPORT_SCHEMA)
+    changes = read_json_lines(spark, changes_path, PRICE_CHANGE_SCHEMA)
     return report, changes
 
 

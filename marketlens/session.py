@@ -8,29 +8,17 @@ runs never clear or overwrite each other's files.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder.
-
-    On a cluster it must be set (``spark.checkpoint.dir``); only a local-mode
-    session, whose one machine is the whole cluster, gets a folder of its own
-    when none is set.
-    """
-    sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set: jobs need a shared folder for "
-                "checkpoints and intermediate tables"
-            )
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="marketlens-"))
-        root = sc.getCheckpointDir()
+        raise RuntimeError("spark.checkpoint.dir is not set: jobs need a shared folder for "
+                           "checkpoints and intermediate tables")
     return root.rstrip("/")
 
 

@@ -10,13 +10,17 @@ from pyspark.sql import types as T
 from marketlens.schemas import ORDER_SCHEMA, PRODUCT_SCHEMA
 
 
+#: Keeps the microseconds that Spark's default format cuts off.
+JSON_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """JSON lines under ``path`` with a declared schema (no inference pass).
 
     Absent fields are null; text is returned exactly as stored.  Files are
     split by Spark into tasks of ``spark.sql.files.maxPartitionBytes``.
     """
-    return spark.read.schema(schema).option("mode", "PERMISSIVE").json(path)
+    return spark.read.schema(schema).option("mode", "PERMISSIVE").option("timestampFormat", JSON_TIMESTAMP).json(path)
 
 
 def read_orders_json(spark: SparkSession, path: str) -> DataFrame:
@@ -50,6 +54,8 @@ def write_table(
     """
     out = df if fill_nulls is None else df.na.fill(fill_nulls)
     writer = out.write.format(fmt).mode(mode)
+    if fmt == "json":
+        writer = writer.option("timestampFormat", JSON_TIMESTAMP)
     for key, value in (options or {}).items():
         writer = writer.option(key, value)
     writer.save(path)

@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.operators import activity as ACT
 from marketlens.operators.sales import product_sales_partials
-from marketlens.functions.money import DEFAULT_SCALE, units_to_amount
+from marketlens.functions.money import to_amount
 from marketlens.schemas import ACTIVITY_SCHEMA
 from marketlens.sources.topic import activity_records, write_stream
 
@@ -100,17 +100,17 @@ def read_published_activity(spark: SparkSession, path: str, fmt: str = "parquet"
 
 # --- running product totals ---------------------------------------------------------
 
-def product_totals_stream(records: DataFrame, scale: int = DEFAULT_SCALE) -> DataFrame:
+def product_totals_stream(records: DataFrame) -> DataFrame:
     """Running totals per product over well-formed messages (order dates are
     not needed and not checked)."""
     orders = ACT.decode_orders(records)
-    partials = product_sales_partials(orders, scale=scale)
+    partials = product_sales_partials(orders)
     return partials.select(
         "product_id",
         F.coalesce(F.col("net_n"), F.lit(0)).cast("long").alias("net_sales_amount"),
-        units_to_amount(F.coalesce(F.col("net_units"), F.lit(0)), scale).alias("net_sales_price"),
+        to_amount(F.coalesce(F.col("net_price"), F.lit(0))).alias("net_sales_price"),
         F.col("gross_n").cast("long").alias("gross_sales_amount"),
-        units_to_amount(F.col("gross_units"), scale).alias("gross_sales_price"),
+        to_amount("gross_price").alias("gross_sales_price"),
     )
 
 

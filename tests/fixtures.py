@@ -6,19 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.schemas import ORDER_COLUMNS, ORDER_SCHEMA, PRODUCT_SCHEMA
 
-# Ten orders of two products at +03:00, made up for the tests: (order_id,
+# Nine orders of two products at +03:00, made up for the tests: (order_id,
 # product_id, time, location, status, price, expected price label).
 GOLDEN_ORDERS = [
-    ("14", "1", "2020-01-01T00:01:39", "Muş", "Created", 34.99, "rise"),
-    ("15", "1", "2020-01-01T00:02:48", "Giresun", "Created", 149.0, "fall"),
-    ("12", "1", "2021-05-08T00:01:25", "İstanbul", "Created", 39.5, "fall"),
-    ("13", "1", "2021-05-08T00:02:25", "İstanbul", "Returned", 39.5, "fall"),
-    ("11", "1", "2021-05-10T00:00:02", "İstanbul", "Cancelled", 35.99, "fall"),
-    ("16", "2", "2021-01-01T00:02:56", "İstanbul", "Created", 844.0, "fall"),
-    ("17", "2", "2021-01-01T00:03:04", "Giresun", "Created", 399.0, "fall"),
-    ("18", "2", "2021-01-01T00:03:12", "Antalya", "Cancelled", 289.0, "fall"),
-    ("19", "2", "2021-01-01T00:05:02", "Muğla", "Returned", 19.0, "rise"),
-    ("20", "2", "2021-01-01T00:06:40", "Antalya", "Created", 179.0, "fall"),
+    ("a1", "1", "2022-03-01T09:00:00", "Ankara", "Created", 10.25, "rise"),
+    ("a2", "1", "2022-03-01T09:30:00", "Bursa", "Created", 12.5, "fall"),
+    ("a3", "1", "2022-03-04T18:00:00", "Ankara", "Cancelled", 12.5, "fall"),
+    ("a4", "1", "2022-03-05T08:00:00", "Ankara", "Returned", 8.75, "rise"),
+    ("a5", "1", "2022-03-06T12:00:00", "İzmir", "Created", 20.0, "fall"),
+    ("b1", "2", "2022-02-20T10:00:00", "Bursa", "Created", 100.0, "fall"),
+    ("b2", "2", "2022-02-21T10:00:00", "Van", "Created", 99.99, "fall"),
+    ("b3", "2", "2022-02-22T10:00:00", "Van", "Shipped", 99.99, "rise"),
+    ("b4", "2", "2022-02-23T10:00:00", "Bursa", "Created", 150.5, "fall"),
 ]
 
 

@@ -60,3 +60,10 @@ def test_window_end_is_exclusive(spark):
     df = spark.createDataFrame([(0,), (299_999,), (300_000,), (1_609_448_499_000,)], "ms long")
     got = [r.e for r in df.select(window_end_millis("ms").alias("e")).collect()]
     assert got == [300_000, 300_000, 600_000, 1_609_448_700_000]
+
+
+def test_a_final_newline_is_not_part_of_a_date(spark):
+    from marketlens.functions.dates import event_time, order_day, parse_order_time
+
+    df = spark.createDataFrame([("2024-03-05T10:00:00.000Z\n",)], "t string")
+    assert tuple(df.select(parse_order_time("t"), order_day("t"), event_time("t")).first()) == (None, None, None)

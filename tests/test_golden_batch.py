@@ -1,4 +1,4 @@
-"""The batch results on ten hand-checked orders of two products."""
+"""The batch results on nine hand-checked orders of two products."""
 
 from pyspark.sql import functions as F
 
@@ -14,19 +14,19 @@ from tests.fixtures import GOLDEN_ORDERS, golden
 def test_sales_totals(spark):
     orders, products = golden(spark)
     got = {tuple(r) for r in sales_totals(orders, products).collect()}
-    assert got == {("1", 1, 148.0, 5, 298.98), ("2", 1, 1114.0, 5, 1730.0)}
+    assert got == {("1", 1, 21.5, 5, 64.0), ("2", 3, 350.49, 4, 450.48)}
 
 
 def test_recent_average_uses_global_latest_day(spark):
     orders, products = golden(spark)
     got = [tuple(r) for r in avg_daily_sales(orders, products).collect()]
-    assert got == [("1", 1.5)]
+    assert got == [("1", 1.25)]
 
 
 def test_top_location_counts_every_status(spark):
     orders, products = golden(spark)
     got = {tuple(r) for r in top_selling_location(orders, products).collect()}
-    assert got == {("1", "İstanbul"), ("2", "Antalya")}
+    assert got == {("1", "Ankara"), ("2", "Bursa"), ("2", "Van")}
 
 
 def test_price_labels_look_forward(spark):
@@ -49,6 +49,7 @@ def test_report(spark):
     assert [(f.name, f.dataType) for f in report.schema] == [(f.name, f.dataType) for f in REPORT_SCHEMA]
     got = {tuple(r) for r in report.collect()}
     assert got == {
-        ("1", 1, 148.0, 5, 298.98, 1.5, "İstanbul"),
-        ("2", 1, 1114.0, 5, 1730.0, None, "Antalya"),
+        ("1", 1, 21.5, 5, 64.0, 1.25, "Ankara"),
+        ("2", 3, 350.49, 4, 450.48, None, "Bursa"),
+        ("2", 3, 350.49, 4, 450.48, None, "Van"),
     }

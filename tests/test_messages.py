@@ -41,6 +41,17 @@ def test_decode_and_validate(spark):
     assert decoded[12].customer_id == 'say "location": 5' and decoded[12].seller_id is None
 
 
+def test_only_whole_well_typed_objects_decode(spark):
+    # Made-up messages for the test: good ones, then malformed ones.
+    good = json.dumps(GOOD)
+    accepted = [json.dumps({**GOOD, "note": {"status": 5}}), json.dumps({**GOOD, "note": [{"a": 1}], "x": 2})]
+    rejected = [good + " junk", good + good, good + "," + good, good.replace('"', "'"), good.replace("12.5", "NaN"),
+                good.replace("12.5", '"NaN"'), good.replace("12.5", '"Infinity"'), good.encode().replace(b'"o"', b'"\xff"'),
+                "null", good + '],"x":[' + good]
+    decoded = [r.offset for r in decode_orders(_records(spark, accepted + rejected)).collect()]
+    assert sorted(decoded) == [0, 1]
+
+
 def test_encode_activity_round_trip(spark):
     rows = [(3, 7, 'Ala"çam\\Yeri', 1735553700000), (1, 1, None, 1735554000000)]
     df = spark.createDataFrame(rows, ACTIVITY_SCHEMA)

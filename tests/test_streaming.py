@@ -12,27 +12,26 @@ from marketlens.schemas import TOPIC_RECORD_SCHEMA
 from marketlens.sources.topic import read_order_topic
 from marketlens.streaming import jobs as SJ
 
-# Ten ordered events on 2021-01-01 at +03:00: (time, location, seller).
+# Made-up orders of 2021-01-01 at +03:00, in time order: (time, location, seller).
 EVENTS = [
-    ("00:01:39", "location1", "seller1"),
-    ("00:02:39", "location2", "seller2"),
-    ("00:03:39", "location3", "seller1"),
-    ("00:04:39", "location1", "seller2"),
-    ("00:05:39", "location2", "seller3"),
-    ("00:06:39", "location3", "seller1"),
-    ("00:07:39", "location1", "seller2"),
-    ("00:08:39", "location2", "seller3"),
-    ("00:09:39", "location3", "seller1"),
-    ("00:10:39", "location1", "seller2"),
+    ("00:00:12", "harbour", "anna"),
+    ("00:01:05", "harbour", "ben"),
+    ("00:01:05", "harbour", "anna"),
+    ("00:02:30", "market", "carl"),
+    ("00:04:59", "station", "anna"),
+    ("00:05:00", "market", "carl"),
+    ("00:07:45", "market", "dora"),
+    ("00:09:10", "station", "ben"),
+    ("00:12:20", "harbour", "dora"),
+    ("00:12:21", "harbour", "dora"),
 ]
 ALL_WINDOWS = {
-    (2, 2, "location1", 1609448700000),
-    (1, 1, "location2", 1609448700000),
-    (1, 1, "location3", 1609448700000),
-    (1, 1, "location1", 1609449000000),
-    (1, 2, "location2", 1609449000000),
-    (1, 2, "location3", 1609449000000),
-    (1, 1, "location1", 1609449300000),
+    (2, 3, "harbour", 1609448700000),
+    (1, 1, "market", 1609448700000),
+    (1, 1, "station", 1609448700000),
+    (2, 2, "market", 1609449000000),
+    (1, 1, "station", 1609449000000),
+    (1, 2, "harbour", 1609449300000),
 }
 
 
@@ -113,14 +112,14 @@ def test_null_and_repeated_sellers(spark):
 def test_strict_job_fails_on_bad_message(spark, scratch):
     topic = Topic(spark, scratch)
     topic.send([_order(*EVENTS[0]), b"ping"])
-    with pytest.raises(Exception):
+    with pytest.raises(Exception, match="unusable order message"):
         _run(topic, scratch)
 
 
 def test_strict_job_fails_on_unreadable_date(spark, scratch):
     topic = Topic(spark, scratch)
     topic.send([_order(*EVENTS[0]), _order("x", "L", "a", day="junk")])
-    with pytest.raises(Exception):
+    with pytest.raises(Exception, match="unusable order message"):
         _run(topic, scratch)
 
 
