@@ -182,8 +182,9 @@ def _score_part(docs: DataFrame, counted: DataFrame, part: int, parts: int, slic
                 total: int, distinct: int, smoothing: float) -> DataFrame:
     """Each text's sums over the pairs whose first word lies in ``part``; part 0 also sums single words."""
     rows = counted.where((F.col("kind") == 1) & (F.col("part") == part)).select("slice", "hashes").collect()
-    held = {r["slice"]: bytes(r["hashes"]) for r in rows}
-    model = PairCounts([held.get(k, bytes(8)) for k in range(slices)], frequent["word"].to_numpy(np.int64).view(np.uint64),
+    held = {r["slice"]: r["hashes"] for r in rows}
+    del rows
+    model = PairCounts([held.pop(k, bytes(8)) for k in range(slices)], frequent["word"].to_numpy(np.int64).view(np.uint64),
                        frequent["n"].to_numpy(np.int64), total, distinct)
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
