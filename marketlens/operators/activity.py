@@ -26,6 +26,7 @@ from marketlens.functions.codecs import is_malformed, order_fields, parse_order_
 from marketlens.functions.dates import event_time, sql_event_millis, window_end_millis
 from marketlens.operators.ordered import running_max_before
 from marketlens.schemas import ORDER_COLUMNS
+from marketlens.session import run_folder
 
 WINDOW = "5 minutes"
 WINDOW_MS = 300_000
@@ -217,7 +218,7 @@ def late_rows_by_window(
     arrived after the window closed (as in ``late_message_audit``), and
     ``max_lateness_ms``, how far the watermark had passed the window's end
     when the latest of them arrived.  A measure for sizing the watermark delay:
-    a delay larger by ``max_lateness_ms`` would have counted them."""
+    a delay larger by more than ``max_lateness_ms`` would have counted them."""
     late = _late_rows(records, delay_ms, window_ms, rows_per_chunk, max_buckets)
     return late.groupBy("location", "window_end_ms").agg(
         F.count(F.lit(1)).alias("late_rows"),
@@ -234,10 +235,12 @@ def _late_rows(records: DataFrame, delay_ms: int, window_ms: int, rows_per_chunk
         F.unix_micros("timestamp").alias("_ts"),
         F.unix_millis(event_time(F.col("order_date"))).alias("_ev"),
     )
-    # Chunks are counted from the raw broker timestamps, which need no decoding.
-    span = records.select(F.unix_micros("timestamp").alias("_ts"))
+    # The passes below read these narrow rows instead of parsing every message again.
+    spark = records.sparkSession
+    path = run_folder(spark, "lateness")
+    rows.write.parquet(path)
     flagged = running_max_before(
-        rows, ["_ts", "partition", "offset"], "_ts", "_ev", "_prior", rows_per_chunk, max_buckets, span
+        spark.read.parquet(path), ["_ts", "partition", "offset"], "_ts", "_ev", "_prior", rows_per_chunk, max_buckets
     )
     late = flagged.select(
         "partition",

@@ -2,24 +2,19 @@
 
 ``Window.partitionBy(key).orderBy(...)`` sorts every row of a key in one task.
 When one product holds a large share of all orders that task holds that share
-of the data.  ``next_in_order`` computes the same ``lead`` but first cuts each
-key into chunks of about ``rows_per_chunk`` rows along its order:
-
-1. per key: row count and time range (one partial aggregation);
-2. keys with more rows than a threshold are hot.  The threshold is at least
-   ``rows_per_chunk`` and at least total rows / ``max_hot_keys``, so at most
-   ``max_hot_keys`` keys are hot: their table has a proven size bound and is
-   broadcast, and rows pick up their chunk without a shuffle.  A hot key's
-   rows get chunk numbers from their place in its time range; every other
-   key is one chunk;
-3. the first row of every chunk is copied, as a sentinel sorting after all
-   real rows, into the key's previous non-empty chunk;
-4. ``lead`` runs per (key, chunk) -- the only shuffle of all rows; sentinels
-   are dropped afterwards.
-
-The last real row of a chunk thus sees the first row of the next chunk, and
-the result equals the unchunked window exactly.  Rows with a null order time
-sort first and form chunk -1.
+of the data.  ``next_in_order`` therefore treats keys with more than
+``rows_per_chunk`` rows apart:
+
+1. their rows are sorted into ranges along the key and the whole order, so a
+   range holds about ``rows_per_chunk`` rows however the values are spread: a
+   burst of sales, or many rows without a time, fill several ranges;
+2. the first row of every range is copied, as a sentinel sorting after all
+   real rows, into the key's previous range;
+3. ``lead`` runs per (range, key); sentinels are dropped afterwards.
+
+The last real row of a range thus sees the first row of the next one, and the
+result equals the plain window exactly.  All other keys go through the plain
+window.
 
 ``running_max_before`` is the same idea for a running maximum over one global
 order (no key): a window without ``partitionBy`` would run in a single task,
@@ -31,11 +26,14 @@ a small table.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.session import run_folder
+
 DEFAULT_ROWS_PER_CHUNK = 1_000_000
 DEFAULT_MAX_HOT_KEYS = 100_000
 DEFAULT_MAX_BUCKETS = 200_000
@@ -44,15 +42,6 @@ _CHUNK = "_chunk"
 _SENTINEL = "_sentinel"
 
 
-def _chunk_number(ts_micros: Column, n: Column, lo: Column, hi: Column, rows_per_chunk: int) -> Column:
-    chunks = F.greatest(F.lit(1).cast("long"), F.ceil(n / F.lit(rows_per_chunk)).cast("long"))
-    span = (hi - lo + F.lit(1)).cast("double")
-    idx = F.floor((ts_micros - lo).cast("double") * chunks.cast("double") / span).cast("long")
-    return F.when(ts_micros.isNull(), F.lit(-1).cast("long")).otherwise(
-        F.least(idx, chunks - F.lit(1))
-    )
-
-
 def next_in_order(
     df: DataFrame,
     key: str,
@@ -65,40 +54,53 @@ def next_in_order(
 ) -> DataFrame:
     """Adds ``out_col``: ``value_col`` of the next row of the same ``key`` when
     rows are ordered by ``time_col`` then ``tie_cols``, ascending, nulls first
-    (null for each key's last row).  ``time_col`` is a timestamp."""
-    ts = F.unix_micros(F.col(time_col))
-    stats = df.groupBy(F.col(key).alias("_key")).agg(
-        F.count(F.lit(1)).alias("_n"), F.min(ts).alias("_lo"), F.max(ts).alias("_hi")
-    )
-    total = stats.agg(F.sum("_n")).scalar()
-    threshold = F.greatest(F.lit(rows_per_chunk).cast("long"), F.ceil(total / F.lit(max_hot_keys)).cast("long"))
-    hot = F.broadcast(stats.where(F.col("_n") > threshold))
-    # Null-safe: rows with a null key form one group like any other key.
-    chunk = _chunk_number(ts, F.col("_n"), F.col("_lo"), F.col("_hi"), rows_per_chunk)
-    chunked = (
-        df.join(hot, df[key].eqNullSafe(hot["_key"]), "left")
-        .withColumn(_CHUNK, F.when(F.col("_n").isNull(), F.lit(0).cast("long")).otherwise(chunk))
-        .drop("_key", "_n", "_lo", "_hi")
-    )
+    (null for each key's last row).  Rows with a null key form one group.
 
-    order = [F.col(time_col).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in tie_cols]
-    sort_struct = F.struct(*[F.col(c) for c in (time_col, *tie_cols)])
-    heads = chunked.groupBy(key, _CHUNK).agg(F.min_by(F.col(value_col), sort_struct).alias("_head"))
-    prev_chunk = F.lag(_CHUNK).over(Window.partitionBy(key).orderBy(_CHUNK))
+    Counting the keys runs at once.  A key is hot above ``rows_per_chunk`` rows
+    and above total rows / ``max_hot_keys``, so at most ``max_hot_keys`` keys
+    are hot and their list can be broadcast.
+    """
+    order = [F.col(c).asc_nulls_first() for c in (time_col, *tie_cols)]
+    following = F.lead(value_col)
+    counts = df.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_n"))
+    large = F.when(F.col("_n") > rows_per_chunk, F.col("_n"))
+    total, in_large = counts.agg(F.sum("_n"), F.sum(large)).first()
+    plain = Window.partitionBy(key).orderBy(*order)
+    if not in_large:
+        return df.withColumn(out_col, following.over(plain))
+
+    threshold = max(rows_per_chunk, math.ceil(total / max_hot_keys))
+    hot = F.broadcast(counts.where(F.col("_n") > threshold).select("_key"))
+    is_hot = F.col(key).eqNullSafe(F.col("_key"))
+    usual = df.join(hot, is_hot, "left_anti").withColumn(out_col, following.over(plain))
+    ranged = hot_ranges(df.join(hot, is_hot, "left_semi"), [F.col(key).asc_nulls_first(), *order],
+                        math.ceil(in_large / rows_per_chunk))
+
+    place = F.struct(time_col, *tie_cols)
+    heads = ranged.groupBy(key, _CHUNK).agg(F.min_by(F.col(value_col), place).alias("_head"))
     sentinels = (
-        heads.withColumn("_prev", prev_chunk)
+        heads.withColumn("_prev", F.lag(_CHUNK).over(Window.partitionBy(key).orderBy(_CHUNK)))
         .where(F.col("_prev").isNotNull())
         .select(F.col(key), F.col("_prev").alias(_CHUNK), F.col("_head").alias(value_col))
     )
-
-    real = chunked.withColumn(_SENTINEL, F.lit(False))
-    padded = real.unionByName(sentinels.withColumn(_SENTINEL, F.lit(True)), allowMissingColumns=True)
-    w = Window.partitionBy(key, _CHUNK).orderBy(F.col(_SENTINEL).asc(), *order)
-    return (
-        padded.withColumn(out_col, F.lead(value_col).over(w))
-        .where(~F.col(_SENTINEL))
-        .drop(_SENTINEL, _CHUNK)
+    padded = ranged.withColumn(_SENTINEL, F.lit(False)).unionByName(
+        sentinels.withColumn(_SENTINEL, F.lit(True)), allowMissingColumns=True
     )
+    within = Window.partitionBy(_CHUNK, key).orderBy(F.col(_SENTINEL).asc(), *order)
+    bridged = padded.withColumn(out_col, following.over(within)).where(~F.col(_SENTINEL)).drop(_SENTINEL, _CHUNK)
+    return usual.unionByName(bridged)
+
+
+def hot_ranges(rows: DataFrame, order: Sequence[Column], ranges: int) -> DataFrame:
+    """``rows`` with ``_chunk``: their range, of ``ranges`` about equal ones along ``order``.
+
+    Written to a folder of this run, since the range of a row must not change
+    between the passes over it.
+    """
+    spark = rows.sparkSession
+    path = run_folder(spark, "ranges")
+    rows.repartitionByRange(ranges, *order).withColumn(_CHUNK, F.spark_partition_id()).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def balanced_chunks(
@@ -106,7 +108,6 @@ def balanced_chunks(
     time_col: str,
     rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
     max_buckets: int = DEFAULT_MAX_BUCKETS,
-    span: DataFrame | None = None,
 ) -> DataFrame:
     """Adds ``_chunk``: consecutive ranges of ``time_col`` (a non-null long)
     holding about ``rows_per_chunk`` rows each, however unevenly the values
@@ -119,18 +120,15 @@ def balanced_chunks(
     multiple of ``rows_per_chunk``.  The bucket-to-chunk table has at most
     ``max_buckets`` rows, a proven bound, and is broadcast.  Only a single
     bucket holding more than ``rows_per_chunk`` rows makes a larger chunk.
-    ``span``, when given, is a cheaper table with the same ``time_col`` values
-    (or a superset) to count from.
     """
     t = F.col(time_col)
-    source = span if span is not None else df
     # One scalar subquery for both bounds (identical subqueries are computed once).
-    bounds = source.agg(F.struct(F.min(t).alias("lo"), F.max(t).alias("hi"))).scalar()
+    bounds = df.agg(F.struct(F.min(t).alias("lo"), F.max(t).alias("hi"))).scalar()
     lo, hi = bounds.getField("lo"), bounds.getField("hi")
     bucket = F.floor(
         (t - lo).cast("double") * F.lit(float(max_buckets)) / (hi - lo + F.lit(1)).cast("double")
     ).cast("long")
-    counts = source.select(bucket.alias("_bucket")).groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows"))
+    counts = df.select(bucket.alias("_bucket")).groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows"))
     before = F.coalesce(
         F.sum("_rows").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
     )
@@ -146,7 +144,6 @@ def running_max_before(
     out_col: str,
     rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
     max_buckets: int = DEFAULT_MAX_BUCKETS,
-    span: DataFrame | None = None,
 ) -> DataFrame:
     """Adds ``out_col``: the greatest ``value_col`` among rows strictly earlier
     in the global order ``order_cols`` (ascending; null when there is none).
@@ -156,7 +153,7 @@ def running_max_before(
     own task, and the maxima of all earlier chunks (one row per chunk, at most
     ``max_buckets`` rows, so broadcast) are carried in.
     """
-    chunked = balanced_chunks(df, time_col, rows_per_chunk, max_buckets, span)
+    chunked = balanced_chunks(df, time_col, rows_per_chunk, max_buckets)
     before = Window.partitionBy(_CHUNK).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
     within = chunked.withColumn("_within", F.max(value_col).over(before))
     earlier = Window.orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.dates import order_day, sql_day
+from marketlens.functions.dates import event_time_millis, order_day, sql_day, sql_event_millis
 from marketlens.functions.money import price_sum, times, to_amount
 from marketlens.functions.status import DEFAULT_REVERSALS, DEFAULT_SALES, sale_sign
 from marketlens.operators.catalog import catalog_listings
@@ -129,6 +129,33 @@ def seller_location_activity(
         to_amount(F.coalesce(F.col("net_price"), F.lit(0))).alias("net_sales_price"),
     )
 
+
+def product_reversal_rate(
+    orders: DataFrame, products: DataFrame, reversals: Sequence[str] = DEFAULT_REVERSALS
+) -> DataFrame:
+    """Per distinct catalog id: ``order_ids``, how many of them were reversed
+    later, and their share (null without orders), to rank products by reversals.
+
+    An order id is reversed when one of its rows has a reversal status and a
+    later time than another of its rows.  Rows without a readable time count
+    toward ``order_ids`` only.  Orders shrink to one row per order id, then to
+    one per product, before they meet the catalog.
+    """
+    ms = event_time_millis(F.col("order_date"))
+    per_order = orders.where(F.col("order_id").isNotNull()).groupBy("product_id", "order_id").agg(
+        F.min(ms).alias("first"), F.max(F.when(F.col("status").isin(*reversals), ms)).alias("reversed_at")
+    )
+    per_product = per_order.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("order_ids"), F.count_if(F.col("reversed_at") > F.col("first")).alias("reversed_order_ids")
+    )
+    return catalog_listings(products).join(per_product, "product_id", "left").select(
+        "product_id",
+        F.coalesce("order_ids", F.lit(0)).cast("long").alias("order_ids"),
+        F.coalesce("reversed_order_ids", F.lit(0)).cast("long").alias("reversed_order_ids"),
+        (F.col("reversed_order_ids") / F.col("order_ids")).alias("reversal_rate"),
+    )
+
+
 # Reference SQL (DuckDB): the catalog left-joined to orders, then one grouped
 # pass; sums go through DECIMAL so they are exact.
 SALES_TOTALS_SQL = """
@@ -167,3 +194,17 @@ SELECT seller_id, day, CAST(count(order_id) AS BIGINT) AS order_rows,
        AS DOUBLE) AS net_sales_price
 FROM d WHERE day IS NOT NULL GROUP BY seller_id, day
 """
+
+PRODUCT_REVERSAL_RATE_SQL = f"""
+WITH p AS (SELECT product_id, order_id, status, {sql_event_millis('order_date')} AS ms
+           FROM purchases WHERE order_id IS NOT NULL),
+r AS (SELECT DISTINCT a.product_id, a.order_id FROM p a JOIN p b
+      ON a.product_id = b.product_id AND a.order_id = b.order_id AND a.ms > b.ms
+      WHERE a.status IN ('Cancelled', 'Returned')),
+o AS (SELECT product_id, count(DISTINCT order_id) AS order_ids FROM p GROUP BY product_id),
+v AS (SELECT product_id, count(*) AS reversed FROM r GROUP BY product_id)
+SELECT c.product_id, coalesce(order_ids, 0) AS order_ids, coalesce(reversed, 0) AS reversed_order_ids,
+       CASE WHEN order_ids > 0 THEN coalesce(reversed, 0) / order_ids END AS reversal_rate
+FROM (SELECT DISTINCT productid AS product_id FROM catalog) c
+LEFT JOIN o ON o.product_id = c.product_id LEFT JOIN v ON v.product_id = c.product_id
+"""

@@ -23,6 +23,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from marketlens.operators.activity import WATERMARK_DELAY, WINDOW
 from marketlens.sources.topic import read_order_topic
 from marketlens.streaming.jobs import start_activity_job, start_quarantine
 
@@ -45,6 +46,8 @@ def main(argv: list[str]) -> int:
     parser.add_argument("--sink-path")
     parser.add_argument("--sink-option", action="append", default=[])
     parser.add_argument("--quarantine", help="folder for unusable records; without it they stop the job")
+    parser.add_argument("--window", default=WINDOW, help="length of the activity windows")
+    parser.add_argument("--watermark-delay", default=WATERMARK_DELAY, help="how long a window waits for late orders")
     parser.add_argument("--trigger", default="1 minute", help="processing-time trigger interval")
     parser.add_argument(
         "--available-now",
@@ -68,6 +71,8 @@ def main(argv: list[str]) -> int:
             _options(args.sink_option),
             quarantine=args.quarantine is not None,
             trigger=trigger,
+            window=args.window,
+            watermark_delay=args.watermark_delay,
         )
     ]
     if args.quarantine:

@@ -92,6 +92,10 @@ def seller_location_activity(spark: SparkSession, folder: str) -> DataFrame:
     return SAL.seller_location_activity(purchases(spark, folder))
 
 
+def product_reversal_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return SAL.product_reversal_rate(*_both(spark, folder))
+
+
 # --- recent sales ------------------------------------------------------------------
 
 def last_selling_day(spark: SparkSession, folder: str) -> DataFrame:

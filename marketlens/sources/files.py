@@ -59,3 +59,10 @@ def write_table(
     for key, value in (options or {}).items():
         writer = writer.option(key, value)
     writer.save(path)
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders directly under ``path``, in any store Spark can read."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return [status.getPath().getName() for status in store.listStatus(folder)]

@@ -19,6 +19,7 @@ publishes no window twice (exactly once for file sinks).
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ from marketlens.operators import activity as ACT
 from marketlens.operators.sales import product_sales_partials
 from marketlens.functions.money import to_amount
 from marketlens.schemas import ACTIVITY_SCHEMA
+from marketlens.sources.files import folder_names
 from marketlens.sources.topic import activity_records, write_stream
 
 
@@ -52,9 +54,11 @@ def start_activity_job(
     quarantine: bool = False,
     approx_rsd: float | None = None,
     trigger: Mapping[str, object] | None = None,
+    window: str = ACT.WINDOW,
+    watermark_delay: str = ACT.WATERMARK_DELAY,
 ) -> StreamingQuery:
     """Publish each closed window's activity record, in append mode."""
-    activity = activity_stream(records, quarantine, approx_rsd)
+    activity = activity_stream(records, quarantine, approx_rsd, window, watermark_delay)
     return write_stream(activity_records(activity), checkpoint, sink_format, sink_path, sink_options, trigger=trigger)
 
 
@@ -65,11 +69,13 @@ def start_window_stream(
     sink_path: str | None = None,
     quarantine: bool = False,
     trigger: Mapping[str, object] | None = None,
+    window: str = ACT.WINDOW,
+    watermark_delay: str = ACT.WATERMARK_DELAY,
 ) -> StreamingQuery:
     """Write closed windows as rows: location, window_start, window_end,
     seller_count, product_count."""
     events = ACT.order_events(records, strict=not quarantine)
-    windows = ACT.activity_windows(events).select(
+    windows = ACT.activity_windows(events, window, watermark_delay).select(
         "location",
         F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"),
@@ -98,6 +104,10 @@ def read_published_activity(spark: SparkSession, path: str, fmt: str = "parquet"
     return published.select(parsed.alias("r")).select(*[F.col(f"r.{f.name}").alias(f.name) for f in ACTIVITY_SCHEMA.fields])
 
 
+#: Micro-batches between two snapshots of the running product totals.
+SNAPSHOT_BATCHES = 50
+
+
 # --- running product totals ---------------------------------------------------------
 
 def product_totals_stream(records: DataFrame) -> DataFrame:
@@ -122,10 +132,18 @@ def start_product_totals(
 ) -> StreamingQuery:
     """Keep running totals in the checkpoint's state; each micro-batch writes
     the products it changed under ``batch=<id>`` (overwritten if the batch is
-    replayed after a failure, so the table is exactly-once)."""
+    replayed after a failure, so the table is exactly-once).
+
+    Every ``SNAPSHOT_BATCHES`` batches the latest totals of all products are
+    also written under ``snapshot=<id>``, so a read never needs more than one
+    snapshot and the batches after it."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
+        if batch_id % SNAPSHOT_BATCHES == SNAPSHOT_BATCHES - 1:
+            # From the snapshot before: a replay may be overwriting this one.
+            totals = _totals_from(batch.sparkSession, total_folders(batch.sparkSession, table_path, before=batch_id))
+            totals.write.mode("overwrite").parquet(f"{table_path}/snapshot={batch_id}")
 
     writer = (
         product_totals_stream(records)
@@ -137,11 +155,29 @@ def start_product_totals(
     return writer.start()
 
 
+def total_folders(spark: SparkSession, table_path: str, before: int | None = None) -> dict[int, str]:
+    """The folders that hold the latest totals, by batch id: the last complete
+    snapshot (older than ``before``, if given) and the batches after it."""
+    ids: dict[str, list[int]] = {"batch": [], "snapshot": []}
+    for name in folder_names(spark, table_path):
+        kind, _, number = name.partition("=")
+        if kind in ids and number.isdigit():
+            ids[kind].append(int(number))
+    complete = (i for i in sorted(ids["snapshot"], reverse=True)
+                if (before is None or i < before) and "_SUCCESS" in folder_names(spark, f"{table_path}/snapshot={i}"))
+    start = next(complete, -1)
+    folders = {i: f"{table_path}/batch={i}" for i in ids["batch"] if i > start}
+    return folders | ({start: f"{table_path}/snapshot={start}"} if start >= 0 else {})
+
+
+def _totals_from(spark: SparkSession, folders: Mapping[int, str]) -> DataFrame:
+    parts = [spark.read.parquet(path).withColumn("_batch", F.lit(i)) for i, path in sorted(folders.items())]
+    versions = reduce(DataFrame.unionByName, parts)
+    cols = [c for c in versions.columns if c not in ("product_id", "_batch")]
+    latest = versions.groupBy("product_id").agg(F.max_by(F.struct(*cols), F.col("_batch")).alias("t"))
+    return latest.select("product_id", *[F.col(f"t.{c}").alias(c) for c in cols])
+
+
 def read_product_totals(spark: SparkSession, table_path: str) -> DataFrame:
     """Latest totals per product from the upserted table."""
-    versions = spark.read.parquet(table_path)
-    cols = [c for c in versions.columns if c not in ("product_id", "batch")]
-    latest = versions.groupBy("product_id").agg(
-        F.max_by(F.struct(*cols), F.col("batch")).alias("t")
-    )
-    return latest.select("product_id", *[F.col(f"t.{c}").alias(c) for c in cols])
+    return _totals_from(spark, total_folders(spark, table_path))

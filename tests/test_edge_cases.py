@@ -99,3 +99,17 @@ def test_exact_decimal_sums(spark):
     rows = [_o("a", "p", D, price=0.1), _o("b", "p", D, price=0.2)]
     got = sales_totals(orders_df(spark, rows), products_df(spark, ["p"])).collect()[0]
     assert got.gross_sales_price == 0.3 and got.net_sales_price == 0.3
+
+
+def test_reversal_needs_an_earlier_row_of_the_same_order(spark):
+    from marketlens.operators.sales import product_reversal_rate
+
+    # Made-up orders: (order_id, status, day of March 2024, or None for an unreadable time).
+    rows = [("a", "Created", 1), ("a", "Cancelled", 2), ("b", "Returned", 3), ("c", "Returned", 1), ("c", "Created", 2),
+            ("d", "Created", None), ("d", "Cancelled", 5), (None, "Created", 1), (None, "Cancelled", 2)]
+    orders = spark.createDataFrame(
+        [("p", o, s, f"2024-03-{d:02d}T10:00:00.000+03:00" if d else "N/A") for o, s, d in rows],
+        "product_id string, order_id string, status string, order_date string")
+    products = spark.createDataFrame([("p",), ("p",), ("q",), (None,)], "productid string")
+    got = {tuple(r) for r in product_reversal_rate(orders, products).collect()}
+    assert got == {("p", 4, 1, 0.25), ("q", 0, 0, None), (None, 0, 0, None)}

@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from marketlens.operators.ordered import next_in_order, running_max_before
+from marketlens.operators.ordered import hot_ranges, next_in_order, running_max_before
 
 
 def _rows(seed: int):
@@ -43,6 +43,19 @@ def test_next_in_order_matches_brute_force(spark, rows_per_chunk, max_hot_keys):
     assert sorted((tuple(r) for r in got.collect()), key=repr) == _brute(rows)
 
 
+def test_ranges_split_a_burst_and_rows_without_time(spark):
+    from pyspark.sql import functions as F
+
+    # Half of the rows have no time, most others fall into one second.
+    df = spark.range(4000).select(
+        F.when(F.col("id") % 2 == 0, F.timestamp_micros(F.when(F.col("id") < 3800, F.col("id")).otherwise(F.col("id") * 10**9))).alias("ts"),
+        F.col("id").cast("string").alias("oid"),
+    )
+    order = [F.col("ts").asc_nulls_first(), F.col("oid").asc_nulls_first()]
+    sizes = [r["count"] for r in hot_ranges(df, order, 10).groupBy("_chunk").count().collect()]
+    assert sum(sizes) == 4000 and max(sizes) <= 800
+
+
 def test_running_max_before_matches_brute_force(spark):
     rnd = random.Random(3)
     rows = [(i, rnd.randint(0, 1000), None if rnd.random() < 0.1 else rnd.randint(0, 10**6)) for i in range(300)]

@@ -146,6 +146,25 @@ def test_running_product_totals_survive_restart(spark, scratch):
     assert got == [("p", 0, 6.0, 2, 15.0)]
 
 
+def test_snapshots_bound_what_a_read_of_totals_touches(spark, scratch, monkeypatch):
+    monkeypatch.setattr(SJ, "SNAPSHOT_BATCHES", 2)
+    topic = Topic(spark, scratch)
+    for n in range(5):
+        topic.send([_order("00:01:00", "L", "a", order_id=str(n), price=1.5, product_id=f"p{n % 2}")])
+        SJ.start_product_totals(topic.stream(), f"{scratch}/t", f"{scratch}/ck").awaitTermination()
+    assert len(SJ.total_folders(spark, f"{scratch}/t")) <= 2
+    got = sorted(tuple(r) for r in SJ.read_product_totals(spark, f"{scratch}/t").collect())
+    assert got == [("p0", 3, 4.5, 3, 4.5), ("p1", 2, 3.0, 2, 3.0)]
+
+
+def test_longer_delay_publishes_fewer_windows(spark, scratch):
+    topic = Topic(spark, scratch)
+    topic.send([_order(*e) for e in EVENTS])
+    usual = _run(topic, f"{scratch}/a")
+    assert _run(topic, f"{scratch}/b", watermark_delay="10 minutes") < usual
+    assert {r[3] for r in _run(topic, f"{scratch}/c", window="1 minute")} > {r[3] for r in usual}
+
+
 def test_stream_program_runs_and_resumes(spark, scratch):
     from marketlens.plans.stream import main
 
