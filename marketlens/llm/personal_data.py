@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.llm.text import seeded_sample
+
 KINDS = ("email", "ip", "card", "phone")
 #: Texts that the field learns from, at most.
 SAMPLE_TEXTS = 4000
@@ -169,7 +171,7 @@ def learn_field(docs: DataFrame, sample: int = SAMPLE_TEXTS) -> dict[str, np.nda
                              *(np.array([label[list(p)] for p in x], np.int8).tobytes() for x in ties)))
             yield pd.DataFrame(rows, columns=["x", "y", "chain", "skip"])
 
-    chosen = (docs.where(F.col("text").rlike("[0-9@]")).select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
+    chosen = seeded_sample(docs.select("doc_id", "text").where(F.col("text").rlike("[0-9@]")), 23, sample, docs.count())
     rows = chosen.mapInPandas(observe, "x binary, y binary, chain binary, skip binary").toPandas()
     n_labels, width = len(KINDS) + 1, features("0", [(0, 1)]).shape[1]
     x = np.frombuffer(b"".join(map(bytes, rows["x"])), np.int8).reshape(-1, width).astype(float)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: The characters that separate words.
@@ -19,3 +19,14 @@ def word_count(text: Column) -> Column:
 def id_remainder(doc_id: Column, modulus: int) -> Column:
     """crc32 of the id's decimal text, modulo ``modulus``: a stable split of the rows."""
     return F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(modulus))
+
+
+def seeded_sample(rows: DataFrame, seed: int, size: int, n_rows: int) -> DataFrame:
+    """At most ``size`` rows, the first ones by seeded hash of ``doc_id``.
+
+    Of ``n_rows`` rows, about four times ``size`` pass to the final sort, so
+    that the one task that ends it holds no more as the table grows.
+    """
+    order = F.xxhash64("doc_id", F.lit(seed))
+    share = min(1.0, 4 * size / max(1, n_rows))
+    return rows.where(order / 2.0**64 + 0.5 <= share).orderBy(order, "doc_id").limit(size)

@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.llm.text import seeded_sample
+
 #: Labelled documents of each class in the index, at most.
 EXAMPLES_PER_CLASS = 3000
 #: Terms that the vectors are made of, at most: those that tell the classes apart best.
@@ -122,10 +124,10 @@ def learn_examples(docs: DataFrame, labels: DataFrame, per_class: int = EXAMPLES
     from all labels.  Without labels every text scores 0.
     """
     labels = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    base_rate = labels.agg(F.avg("toxic")).first()[0] or 0.0
-    order = F.xxhash64("doc_id", F.lit(29))
-    sample = (labels.where("toxic = 1").orderBy(order, "doc_id").limit(per_class)
-              .unionByName(labels.where("toxic = 0").orderBy(order, "doc_id").limit(per_class)))
+    n_labels, n_marked = labels.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    base_rate = n_marked / max(1, n_labels)
+    sample = (seeded_sample(labels.where("toxic = 1"), 29, per_class, n_marked)
+              .unionByName(seeded_sample(labels.where("toxic = 0"), 29, per_class, n_labels - n_marked)))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
