@@ -4,13 +4,15 @@ Each shingle of five words weighs its count in the document times a smoothed
 inverse document frequency over the whole corpus.  Improved consistent weighted
 sampling draws one shingle from each of a document's hashed parts; two
 documents draw the same one with a probability near their weighted Jaccard
-similarity.  Bands of draws name buckets.  Within a bucket every document meets
-the most central one, and a link needs the exact weighted Jaccard similarity of
-the two whole texts.
+similarity.  Bands of draws name buckets.  Within a bucket every text meets the
+most central one, and then every other text that it is not yet connected to,
+unless their distances to the central one differ too much for the two to be
+similar.  A link needs the exact weighted Jaccard similarity of the whole texts.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,6 +33,8 @@ COUNTERS = 1 << 18
 #: Share of all documents added to each frequency: only passages that a good
 #: part of the corpus shares weigh less than others.
 SMOOTHING = 0.05
+#: Shingles of the texts that one task compares with each other; each text counts for at least a few.
+BLOCK_SHINGLES, TEXT_SHINGLES = 100_000, 100
 
 
 def shingles(texts: list[str | None], known: WordHashes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -114,7 +118,7 @@ def draw(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray, n_texts: int
 
 
 def bucket_keys(docs: DataFrame, weights: np.ndarray) -> DataFrame:
-    """``doc_id, buckets``: the names of the buckets that each document falls in."""
+    """``doc_id, digest, size, buckets``: SHA-256 and distinct shingles of each text, and the names of its buckets."""
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
     def keys(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -126,13 +130,15 @@ def bucket_keys(docs: DataFrame, weights: np.ndarray) -> DataFrame:
             names = np.arange(BANDS, dtype=np.uint64)[None, :].repeat(len(frame), 0)
             for k in range(BAND_DRAWS):
                 names = spread(names * MIX + drawn[:, :, k])
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "buckets": list(names.view(np.int64))})
+            digests = [hashlib.sha256((x or "").encode("utf-8", "replace")).digest() for x in frame["text"]]
+            yield pd.DataFrame({"doc_id": frame["doc_id"], "digest": digests, "size": np.bincount(text, minlength=len(frame)),
+                                "buckets": list(names.view(np.int64))})
 
-    return docs.select("doc_id", "text").mapInPandas(keys, "doc_id long, buckets array<long>")
+    return docs.select("doc_id", "text").mapInPandas(keys, "doc_id long, digest binary, size long, buckets array<long>")
 
 
-def similar_pairs(pairs: DataFrame, docs: DataFrame, weights: np.ndarray, similarity: float = SIMILARITY) -> DataFrame:
-    """The rows of ``pairs`` (``doc_id, centre``) whose whole texts are similar enough."""
+def distances(pairs: DataFrame, docs: DataFrame, weights: np.ndarray) -> DataFrame:
+    """The rows of ``pairs`` (``doc_id, centre``) with the ``distance`` of their whole texts: 1 less the similarity."""
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -143,47 +149,109 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, weights: np.ndarray, simila
             return shingle, count * shared.value[(shingle % np.uint64(COUNTERS)).astype(int)].astype(float)
 
         for frame in frames:
-            alike = []
+            found = []
             for text, centre in zip(frame["text"], frame["centre_text"]):
-                if text == centre:
-                    alike.append(True)
-                    continue
                 if last[0] != centre:
                     last = centre, weighted(centre)
                 (a, x), (b, y) = weighted(text), last[1]
                 _, i, j = np.intersect1d(a, b, True, True)
                 both = np.minimum(x[i], y[j]).sum()
-                alike.append(both >= similarity * (x.sum() + y.sum() - both) - 1e-9)
-            yield frame.loc[alike, ["doc_id", "centre"]]
+                found.append(1 - both / (x.sum() + y.sum() - both))
+            yield frame[["doc_id", "centre"]].assign(distance=np.array(found, float))
 
     # A centre may have very many pairs: by a key of its own, Spark can split them.
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     centres = (texts.join(pairs.select(F.col("centre").alias("doc_id")).distinct(), "doc_id")
                .select(F.xxhash64("doc_id").alias("key"), F.col("doc_id").alias("centre"), F.col("text").alias("centre_text")))
     return (pairs.join(texts, "doc_id").withColumn("key", F.xxhash64("centre")).join(centres, ["key", "centre"])
-            .select("doc_id", "centre", "text", "centre_text").mapInPandas(compare, "doc_id long, centre long"))
+            .select("doc_id", "centre", "text", "centre_text").mapInPandas(compare, "doc_id long, centre long, distance double"))
+
+
+def _unmet(members: DataFrame) -> DataFrame:
+    """``bucket, low, high, block, doc_id, distance, group``: the texts that still have to meet, in pairs of blocks.
+
+    ``members`` are the texts of each bucket but its centre.  Those connected to
+    the centre (``main``) need not meet each other, only the others, and only
+    where the triangle inequality leaves room for a similar pair.
+    """
+    main, distance, reach = F.col("main"), F.col("distance"), 1 - SIMILARITY + 1e-6
+    others = members.where(~main).groupBy("bucket").agg(F.min("distance").alias("nearest"), F.max("distance").alias("farthest"))
+    members = (members.join(others, "bucket")
+               .where(~main | distance.between(F.col("nearest") - reach, F.col("farthest") + reach)).drop("nearest", "farthest"))
+    size = F.col("size") + TEXT_SHINGLES
+    buckets = (members.groupBy("bucket").agg(F.sum(F.when(main, size).otherwise(0)).alias("main_size"), F.sum(size).alias("size"),
+                                             (F.min("group") < F.max("group")).alias("open"))
+               .where("open").select(
+                   "bucket", F.ceil((F.col("size") - F.col("main_size")) / BLOCK_SHINGLES).alias("blocks"),
+                   F.when(F.col("size") > BLOCK_SHINGLES, F.ceil(F.col("main_size") / BLOCK_SHINGLES)).otherwise(0).alias("main_blocks")))
+    dealt, blocks, main_blocks = F.xxhash64("doc_id"), F.col("blocks"), F.col("main_blocks")
+    block = F.when(main & (main_blocks > 0), blocks + F.pmod(dealt, F.greatest(main_blocks, F.lit(1)))).otherwise(F.pmod(dealt, blocks))
+    last = F.when(F.col("block") < blocks, blocks + main_blocks - 1).otherwise(blocks - 1)
+    return (members.drop("size").join(buckets, "bucket").withColumn("block", block)
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+            .select("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                    "block", "doc_id", "distance", "group"))
+
+
+def _block_links(unmet: DataFrame, weights: np.ndarray) -> DataFrame:
+    """``doc_id, centre``: links between similar texts of different groups, from rows of ``_unmet`` with ``buckets`` and ``text``."""
+    shared = unmet.sparkSession.sparkContext.broadcast(weights)
+
+    def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        bucket, low, high = key
+        ids, block, distance = (rows[c].to_numpy() for c in ("doc_id", "block", "distance"))
+        group, buckets = np.unique(rows["group"], return_inverse=True)[1], np.stack(rows["buckets"])
+        vectors, links = None, []
+        for i in range(len(rows) - 1):
+            rest = np.arange(i + 1, len(rows))
+            rest = rest[(group[rest] != group[i]) & (np.abs(distance[rest] - distance[i]) <= 1 - SIMILARITY + 1e-6)
+                        & ((low == high) | (block[rest] != block[i]))]
+            # A pair meets in the first bucket that it shares.
+            rest = rest[buckets[i][(buckets[rest] == buckets[i]).argmax(1)] == bucket]
+            if not len(rest):
+                continue
+            if vectors is None:
+                text, shingle, count = shingles(rows["text"].tolist(), WordHashes())
+                weight = count * shared.value[(shingle % np.uint64(COUNTERS)).astype(int)].astype(float)
+                names, place = np.unique(shingle, return_inverse=True)
+                vectors, total = np.searchsorted(text, np.arange(len(rows) + 1)), np.bincount(text, weight)
+            own, mine = np.zeros(len(names)), slice(vectors[i], vectors[i + 1])
+            own[place[mine]] = weight[mine]
+            after = slice(vectors[i + 1], None)
+            both = np.bincount(text[after], np.minimum(own[place[after]], weight[after]), len(rows))[rest]
+            for k in rest[both >= SIMILARITY * (total[i] + total[rest] - both) - 1e-9]:
+                if group[k] != group[i]:
+                    links.append((ids[i], ids[k]))
+                    group[group == group[k]] = group[i]
+        return pd.DataFrame(links, columns=["doc_id", "centre"])
+
+    return unmet.groupBy("bucket", "low", "high").applyInPandas(compare, "doc_id long, centre long")
 
 
 def _links(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     """``doc_id, centre``: verified links that connect each group of near copies."""
-    rows = bucket_keys(docs, weights).checkpoint().select("doc_id", F.explode("buckets").alias("bucket"))
+    keys = bucket_keys(docs, weights).checkpoint()
+    firsts = keys.groupBy("digest").agg(F.min("doc_id").alias("centre"), F.count(F.lit(1)).alias("n")).checkpoint()
+    copies = keys.join(firsts.where("n > 1"), "digest").where("doc_id <> centre").select("doc_id", "centre")
+    # Of equal texts, one goes on.
+    keys = keys.join(firsts.select(F.col("centre").alias("doc_id")), "doc_id", "left_semi").drop("digest")
+    rows = keys.select("doc_id", "size", F.explode("buckets").alias("bucket"))
     shared = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     rows = rows.join(shared, "bucket")
     # The least edited text of a group shares the fullest buckets.
     central = rows.groupBy("doc_id").agg(F.sum(F.log2("n")).alias("weight"))
-    left = rows.select("bucket", "doc_id").join(central, "doc_id").checkpoint()
-    texts = docs.select("doc_id", "text").join(left.select("doc_id").distinct(), "doc_id", "left_semi").checkpoint()
-    links = None
-    while True:
-        centres = left.groupBy("bucket").agg(F.max(F.struct("weight", "doc_id"))["doc_id"].alias("centre"), F.count(F.lit(1)).alias("n"))
-        pairs = left.join(centres.where("n > 1"), "bucket").where("doc_id <> centre").select("doc_id", "centre").distinct()
-        found = similar_pairs(pairs, texts, weights).checkpoint()
-        links = found if links is None else links.unionByName(found)
-        if found.isEmpty():
-            return links
-        # Those still alone meet the next most central ones, until that links nobody.
-        linked = found.select("doc_id").union(found.select("centre")).distinct()
-        left = left.join(linked, "doc_id", "left_anti").checkpoint()
+    rows = rows.drop("n").join(central, "doc_id").checkpoint()
+    texts = docs.select("doc_id", "text").join(rows.select("doc_id").distinct(), "doc_id", "left_semi").checkpoint()
+    centres = rows.groupBy("bucket").agg(F.max(F.struct("weight", "doc_id"))["doc_id"].alias("centre"))
+    rows = rows.drop("weight").join(centres, "bucket").where("doc_id <> centre")
+    met = distances(rows.select("doc_id", "centre").distinct(), texts, weights).checkpoint()
+    groups = connected(met.where(F.col("distance") <= 1 - SIMILARITY + 1e-9).select("doc_id", "centre"))
+    group, centre_group = F.coalesce("group", "doc_id"), F.coalesce("centre_group", "centre")
+    met = (met.join(groups.toDF("doc_id", "group"), "doc_id", "left").join(groups.toDF("centre", "centre_group"), "centre", "left")
+           .select("doc_id", "centre", "distance", group.alias("group"), (group == centre_group).alias("main")))
+    unmet = _unmet(rows.join(met, ["doc_id", "centre"]).drop("centre").checkpoint())
+    found = _block_links(unmet.join(keys.select("doc_id", "buckets"), "doc_id").join(texts, "doc_id"), weights)
+    return copies.union(groups).union(found)
 
 
 def connected(links: DataFrame) -> DataFrame:

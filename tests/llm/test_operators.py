@@ -56,6 +56,21 @@ def test_near_copies_find_all_similar_texts(spark, empty):
     assert near_copies.near_copies(empty).count() == 0
 
 
+def test_near_copies_follow_long_chains_of_edits(spark, monkeypatch):
+    rng = random.Random(14)
+    versions = []
+    for _ in range(3):
+        words = prose(rng, 300).split()
+        for _ in range(80):
+            versions.append(" ".join(words))
+            for k in rng.sample(range(300), 5):
+                words[k] = prose(rng, 1)
+    for shingles in (near_copies.BLOCK_SHINGLES, 3000):  # in one block, and in many
+        monkeypatch.setattr(near_copies, "BLOCK_SHINGLES", shingles)
+        groups = {r.doc_id: r.group_id for r in near_copies.near_copies(docs(spark, versions)).collect()}
+        assert groups == {i: i // 80 * 80 for i in range(240)}
+
+
 def test_repeated_passages_go_but_the_first_stays(spark, empty):
     rng = random.Random(6)
     passage = prose(rng, 60)
