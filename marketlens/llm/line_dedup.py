@@ -1,10 +1,9 @@
 """Remove passages of several lines that repeat across the corpus.
 
-A document is cut into chunks of lines where the content says so: a rolling
-hash over the hashes of a line and the next one chooses the boundaries, so the
-same passage is cut alike wherever it stands.  A line as long as a passage is a
-chunk of its own.  Chunks whose text occurs before, in the order of ids and
-places, are removed once their bytes have been compared.
+A passage is two or more lines in a row, or one long line.  Every two
+neighbouring lines are looked up by the SHA-256 of their bytes, so a repeated
+passage is found from its first line to its last, whatever text surrounds it.
+Blank lines count only as part of what they separate.
 
 Everything here is a column expression; no row leaves the JVM.
 """
@@ -14,71 +13,64 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: A boundary falls before one line in this many, on average.
-LINES_PER_CHUNK = 3
+from marketlens.llm.text import WHITE_SPACE
+
 #: Characters from which a single line counts as a passage.
 PASSAGE_CHARS = 200
 
 
-def line_chunks(text: Column, lines_per_chunk: int = LINES_PER_CHUNK, passage_chars: int = PASSAGE_CHARS) -> Column:
-    """The chunks of a text in order, as an array of texts; joined by newlines they are the text."""
+def line_chunks(text: Column) -> Column:
+    """The lines of a text in order; joined by newlines they are the text."""
+    return F.split(text, "\n")
 
-    def cut(lines: Column) -> Column:
-        hashes = F.transform(lines, lambda x: F.struct(F.xxhash64(x).alias("hash"), (F.length(x) >= passage_chars).alias("long")))
-        return _let(hashes, lambda h: _let(_starts(h, lines_per_chunk), lambda s: F.transform(
-            s, lambda start, i: F.array_join(F.slice(
-                lines, start, F.coalesce(F.get(s, i + 1), F.size(lines) + 1) - start), "\n"))))
 
-    return _let(F.split(text, "\n"), cut)
+def _let(value: Column, body) -> Column:
+    """``body(value)`` with ``value`` computed once, though the body reads it often."""
+    return F.transform(F.array(value), body)[0]
 
 
-def _starts(hashes: Column, lines_per_chunk: int) -> Column:
-    """Line numbers, from 1, at which a chunk starts."""
+def line_passages(text: Column, passage_chars: int = PASSAGE_CHARS) -> Column:
+    """``start, end, digest`` of every two neighbouring lines and every long line; lines count from 1."""
 
-    def starts(i: Column) -> Column:
-        here, before, after = F.get(hashes, i - 1), F.get(hashes, i - 2), F.get(hashes, i)
-        rolling = F.xxhash64(here["hash"], after["hash"])
-        return (i == 1) | here["long"] | before["long"] | (F.pmod(rolling, F.lit(lines_per_chunk)) == 0)
+    def spans(lines: Column) -> Column:
+        filled = F.filter(F.sequence(F.lit(1), F.size(lines)), lambda i: F.btrim(F.get(lines, i - 1), F.lit(WHITE_SPACE)) != "")
+        pairs = _let(filled, lambda f: F.transform(f, lambda i, k: F.struct(i.alias("start"), F.get(f, k + 1).alias("end"))))
+        long = F.filter(F.sequence(F.lit(1), F.size(lines)), lambda i: F.length(F.get(lines, i - 1)) >= passage_chars)
+        return F.concat(F.filter(pairs, lambda x: x["end"].isNotNull()),
+                        F.transform(long, lambda i: F.struct(i.alias("start"), i.alias("end"))))
 
-    return F.filter(F.sequence(F.lit(1), F.size(hashes)), starts)
+    def digest(lines: Column, span: Column) -> Column:
+        passage = F.array_join(F.slice(lines, span["start"], span["end"] - span["start"] + 1), "\n")
+        return F.unhex(F.sha2(passage.cast("binary"), 256))
 
+    return _let(line_chunks(text), lambda lines: F.transform(
+        spans(lines), lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"), digest(lines, x).alias("digest"))))
+
+
+def repeated_lines(docs: DataFrame, passage_chars: int = PASSAGE_CHARS) -> DataFrame:
+    """``doc_id, line``: lines (from 1) of passages that stand earlier in the corpus, some more than once."""
+    keys = (docs.where(F.col("text") != "").select("doc_id", F.explode(line_passages(F.col("text"), passage_chars)).alias("x"))
+            .select("x.digest", "doc_id", "x.start", "x.end").checkpoint())
+    place = F.struct("doc_id", "start", "end")
+    repeated = keys.groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first")).where("n > 1").drop("n")
+    # A passage that overlaps its own first occurrence leaves that one whole.
+    start = F.when(F.col("first.doc_id") == F.col("doc_id"), F.greatest("start", F.col("first.end") + 1)).otherwise(F.col("start"))
+    return (keys.join(repeated, "digest").where(place > F.col("first"))
+            .select("doc_id", F.explode(F.sequence(start, F.col("end"))).alias("line")))
 
-def _let(value: Column, body) -> Column:
-    """``body(value)`` with ``value`` computed once, though the body reads it often."""
-    return F.transform(F.array(value), body)[0]
 
+def drop_repeated_passages(docs: DataFrame, passage_chars: int = PASSAGE_CHARS) -> DataFrame:
+    """Every row of ``docs`` with its ``text`` less repeated passages, and ``removed_chunks``, the number of lines removed.
 
-def repeated_chunks(docs: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK, passage_chars: int = PASSAGE_CHARS) -> DataFrame:
-    """``doc_id, chunk``: places (from 0) of the chunks whose text stands earlier in the corpus."""
-    chunks = (docs.where(F.col("text") != "")
-              .select("doc_id", F.posexplode(line_chunks(F.col("text"), lines_per_chunk, passage_chars)).alias("chunk", "passage"))
-              .where((F.length("passage") >= passage_chars) | F.contains(F.btrim("passage", F.lit("\n")), F.lit("\n")))
-              .withColumn("hash", F.xxhash64("passage")))
-    keys = chunks.select("hash", "doc_id", "chunk").checkpoint()
-    place = F.struct("doc_id", "chunk")
-    repeated = keys.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first")).where("n > 1")
-    repeated = repeated.select("hash", "first").checkpoint()
-    # Equal least and greatest text: all texts with this hash have the same bytes.
-    equal = (chunks.select("hash", "passage").join(repeated.select("hash"), "hash", "left_semi").groupBy("hash")
-             .agg((F.min("passage") == F.max("passage")).alias("equal")).where("equal").select("hash"))
-    return (keys.join(repeated.join(equal, "hash"), "hash")
-            .where(place > F.col("first")).select("doc_id", "chunk"))
-
-
-def drop_repeated_passages(docs: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK,
-                           passage_chars: int = PASSAGE_CHARS) -> DataFrame:
-    """Every row of ``docs`` with its ``text`` less repeated passages, and ``removed_chunks``.
-
-    ``docs`` needs unique ``doc_id`` and ``text``.  The first occurrence of a
-    passage stays.  Null and empty texts stay as they are, and so does a text
-    without a repeated passage; a text made of repeats only becomes empty.  An
-    existing column ``removed_chunks`` is replaced.  Chunks of different text
-    that share a hash are left in place.
+    ``docs`` needs unique ``doc_id`` and ``text``.  Of each line removed, an
+    earlier copy stays.  Null and empty texts stay as they are, and so does a
+    text without a repeated passage; a text made of repeats only becomes empty.
+    An existing column ``removed_chunks`` is replaced.
     """
-    lists = (repeated_chunks(docs, lines_per_chunk, passage_chars).groupBy("doc_id")
-             .agg(F.collect_set("chunk").alias("gone")).select(F.col("doc_id").alias("of"), "gone"))
-    kept = F.filter(line_chunks(F.col("row.text"), lines_per_chunk, passage_chars),
-                    lambda x, i: ~F.array_contains("gone", i))
+    lists = (repeated_lines(docs, passage_chars).groupBy("doc_id")
+             .agg(F.collect_set("line").alias("gone")).select(F.col("doc_id").alias("of"), "gone"))
+    kept = _let(line_chunks(F.col("row.text")), lambda lines: F.transform(
+        F.array_except(F.sequence(F.lit(1), F.size(lines)), F.col("gone")), lambda i: F.get(lines, i - 1)))
     columns = [c for c in docs.columns if c != "removed_chunks"]
     text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n"))
     return (docs.select(F.struct(*columns).alias("row")).join(lists, F.col("row.doc_id") == F.col("of"), "left")

@@ -80,6 +80,21 @@ def test_repeated_passages_go_but_the_first_stays(spark, empty):
     assert line_dedup.drop_repeated_passages(empty).count() == 0
 
 
+def test_repeated_passages_of_short_lines_go_whole(spark):
+    rng = random.Random(15)
+    texts, left = [], []
+    for n in [3, 4, 5, 6, 7, 8] * 4:
+        passage = "\n".join(prose(rng, 12) for _ in range(n))
+        for copy in range(3):
+            before, after = ("\n".join(prose(rng, 12) for _ in range(rng.randint(1, 4))) for _ in range(2))
+            texts.append(f"{before}\n{passage}\n{after}")
+            left.append(f"{before}\n{after}" if copy else texts[-1])
+    texts += ["x y\nx y\nx y\nx y", "a b\n\nc d\n", "e\na b\n\nc d"]
+    left += ["x y\nx y", "a b\n\nc d\n", "e"]
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_passages(docs(spark, texts)).collect()}
+    assert got == dict(enumerate(left))
+
+
 def test_line_chunks_join_to_the_text(spark):
     rng = random.Random(7)
     texts = ["\n".join(rng.choice(["", "a", "b c", "d" * 250]) for _ in range(rng.randint(1, 30))) for _ in range(40)]
