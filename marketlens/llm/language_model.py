@@ -36,7 +36,7 @@ SMOOTHING = 100.0
 
 _END = b" "  # the end of a text; no word holds a space
 _COUNTS = "kind int, part int, slice int, hashes binary, counts binary"
-_SUMS = "doc_id long, n_tokens long, n_known long, base double, score double, rare array<long>"
+_SUMS = "doc_id long, n_tokens long, n_known long, base double, score double, rare array<long>, pairs array<double>"
 
 
 def _token_batches(texts: Iterator[str | None], known: WordHashes, most: int = 500_000) -> Iterator[tuple[np.ndarray, list[int]]]:
@@ -84,13 +84,13 @@ def _filter_slice(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
 class PairCounts:
     """The filter's slices side by side, with the frequent words' exact counts."""
 
-    def __init__(self, slices: list[bytes], words: np.ndarray, counts: np.ndarray, total: int, distinct: int):
+    def __init__(self, slices: list[bytes], words: np.ndarray, counts: np.ndarray, total: int):
         self.filter = np.frombuffer(b"".join(slices), np.uint8)
         self.bits = np.array([len(x) * 8 for x in slices], np.uint64)
         self.starts = np.concatenate([[0], np.cumsum(self.bits[:-1])]).astype(np.uint64)
         order = np.argsort(words)
         self.words, self.counts = words[order], counts[order]
-        self.total, self.distinct = total, distinct
+        self.total = total
 
     def exact(self, tokens: np.ndarray) -> np.ndarray:
         """Exact counts of the frequent words; 0 for others."""
@@ -167,32 +167,40 @@ def score_texts(docs: DataFrame, training: DataFrame, filter_bits: int = FILTER_
     total, distinct = table.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     frequent = table.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas()
     frequent = frequent if len(frequent) else pd.DataFrame({"word": [0], "n": [0]})
-    sums = [_score_part(docs, counted, part, parts, slices, frequent, total, distinct, smoothing) for part in range(parts)]
-    rare = (sums[0].select("doc_id", F.explode("rare").alias("word")).groupBy("doc_id", "word").agg(F.count(F.lit(1)).alias("times"))
-            .join(table, "word").select("doc_id", F.lit(0).cast("long").alias("n_tokens"), F.col("times").alias("n_known"),
-                                        (F.col("times") * F.log10(F.col("n") + 1)).alias("base"), F.lit(0.0).alias("score")))
+    sums = [_score_part(docs, counted, part, parts, slices, frequent, total, smoothing) for part in range(parts)]
+    rare = sums[0].select("doc_id", "rare", "pairs")
+    for part in sums[1:]:
+        rare = rare.union(part.select("doc_id", "rare", "pairs"))
+    times, n = F.col("times"), F.coalesce("n", F.lit(0))
+    single = F.greatest(n, F.lit(1)) / (total + 1)
+    rare = (rare.select("doc_id", F.explode(F.arrays_zip("rare", "pairs")).alias("x"))
+            .groupBy("doc_id", F.col("x.rare").alias("word"), F.col("x.pairs").alias("pair")).agg(F.count(F.lit(1)).alias("times"))
+            .join(table, "word", "left").select("doc_id", F.lit(0).cast("long").alias("n_tokens"), F.when(n > 0, times).otherwise(0).alias("n_known"),
+                                                (times * F.log10(n + 1)).alias("base"),
+                                                (times * F.log10(F.col("pair") + smoothing * single)).alias("score")))
     for part in sums:
-        rare = rare.unionByName(part.drop("rare"))
+        rare = rare.unionByName(part.drop("rare", "pairs"))
     text = rare.groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "score")])
     return text.select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
                        (F.col("base") - F.col("n_tokens") * float(np.log10(total + distinct + 1))).alias("base_score"), "score")
 
 
 def _score_part(docs: DataFrame, counted: DataFrame, part: int, parts: int, slices: int, frequent: pd.DataFrame,
-                total: int, distinct: int, smoothing: float) -> DataFrame:
-    """Each text's sums over the pairs whose first word lies in ``part``; part 0 also sums single words."""
+                total: int, smoothing: float) -> DataFrame:
+    """Each text's sums over the pairs whose first word lies in ``part``; part 0 also sums single words.
+
+    Pairs that end in a word outside ``frequent`` lack its share; ``rare`` and ``pairs`` list these words and the pairs' counts.
+    """
     rows = counted.where((F.col("kind") == 1) & (F.col("part") == part)).select("slice", "hashes").collect()
     held = {r["slice"]: r["hashes"] for r in rows}
     del rows
     model = PairCounts([held.pop(k, bytes(8)) for k in range(slices)], frequent["word"].to_numpy(np.int64).view(np.uint64),
-                       frequent["n"].to_numpy(np.int64), total, distinct)
+                       frequent["n"].to_numpy(np.int64), total)
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model, known = object.__new__(PairCounts), WordHashes()
         vars(model).update(shared.value)
-        rest = max(0, model.total - int(model.counts.sum())) + 1
-        rare_share = rest / (model.total + 1) / (max(0, model.distinct - len(model.words)) + 1)
         for batch in batches:
             ids, done = batch["doc_id"].to_numpy(), 0
             for tokens, lengths in _token_batches(iter(batch["text"]), known):
@@ -203,18 +211,18 @@ def _score_part(docs: DataFrame, counted: DataFrame, part: int, parts: int, slic
                 unknown = before == 0
                 before[unknown] = model.probe(first[here[unknown]])
                 pair = np.minimum(model.probe(_pairs(tokens)[here]), before)
-                single = np.where(exact[here + 1] > 0, exact[here + 1] / (model.total + 1), rare_share)
+                single, is_rare = exact[here + 1] / (model.total + 1), exact[here + 1] == 0
                 score = np.zeros(len(first))
-                score[here] = np.log10((pair + smoothing * single) / (before + smoothing))
+                score[here] = np.log10(np.where(is_rare, 1.0, pair + smoothing * single) / (before + smoothing))
                 exact, starts = exact[1:], np.concatenate([[0], np.cumsum(lengths)[:-1]])
                 scores = np.add.reduceat(score, starts)
-                end, n = done + len(lengths), len(lengths)
-                frame = pd.DataFrame({"doc_id": ids[done:end], "n_tokens": 0, "n_known": 0, "base": 0.0, "score": scores, "rare": [[]] * n})
+                end = done + len(lengths)
+                ends = np.searchsorted(here[is_rare], starts[1:])
+                frame = pd.DataFrame({"doc_id": ids[done:end], "n_tokens": 0, "n_known": 0, "base": 0.0, "score": scores,
+                                      "rare": np.split(tokens[here[is_rare] + 1].view(np.int64), ends), "pairs": np.split(pair[is_rare], ends)})
                 if part == 0:
-                    rare = [t[e == 0].view(np.int64)
-                            for t, e in zip(np.split(tokens[1:], starts[1:]), np.split(exact, starts[1:]))]
                     frame = frame.assign(n_tokens=lengths, n_known=np.add.reduceat(exact > 0, starts, dtype=np.int64),
-                                         base=np.add.reduceat(np.log10(exact + 1.0), starts), rare=rare)
+                                         base=np.add.reduceat(np.log10(exact + 1.0), starts))
                 yield frame
                 done = end
 

@@ -149,6 +149,22 @@ def test_language_model_counts_exactly(spark):
         assert got[i].score < 0
 
 
+def test_language_model_scores_rare_words_by_their_counts(spark, monkeypatch):
+    rng = random.Random(16)
+    df = docs(spark, [" ".join(rng.choices("abcdefghijklmnop", range(1, 17), k=30)) + " unseen" * (i % 2) for i in range(40)])
+
+    def scores(filter_bits):
+        rows = language_model.score_texts(df, df.where("doc_id % 2 = 0"), filter_bits).orderBy("doc_id").collect()
+        return [x for r in rows for x in (r.n_known, r.base_score, r.score)]
+
+    for bits in (language_model.FILTER_BITS, 4000):  # one pass, and several
+        monkeypatch.setattr(language_model, "FREQUENT_WORDS", 200_000)
+        every = scores(bits)
+        monkeypatch.setattr(language_model, "FREQUENT_WORDS", 3)
+        # Counts of first words come from the filter, to a power of two.
+        assert scores(bits) == pytest.approx(every, rel=0.02)
+
+
 def test_vector_search_equals_brute_force(spark):
     rng = np.random.default_rng(10)
     x = rng.normal(size=(600, 8)).round(1)
