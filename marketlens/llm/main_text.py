@@ -73,7 +73,7 @@ NEIGHBOURS = ((0, 0.0), (2, 1.0), (9, 0.0), (60, 0.0))
 
 _PIECES = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|template|noscript|head|svg|iframe|select|textarea)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<raw>script|style|template|noscript|title|svg|iframe|select|textarea)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<rest>(?:[^<>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)"
     r"|<[!?/][^>]*(?:>|\Z)", re.IGNORECASE | re.DOTALL)
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
@@ -90,6 +90,10 @@ ASIDE_NAMES = frozenset("ad ads advert adverts advertisement advertising banner
                         "notice notices popup promo promoted related replies reply respond share sharing sidebar signup "
                         "social sponsor sponsored subscribe toolbar widget".split())
 ARTICLE_TAGS = frozenset(("article", "main"))
+#: Marks that an article inside does not lift: those of elements that never hold
+#: the main article, and, once article text has come, of replies and teasers.
+FIRM_TAGS = frozenset("nav aside footer dialog menu".split())
+FIRM_NAMES = frozenset("comment comments disqus related replies reply respond".split())
 #: Elements that hold blocks, and so decide what is inside what.
 HOLDERS = ASIDE_TAGS | ARTICLE_TAGS | frozenset("body div section header ul ol dl table td figure details fieldset".split())
 
@@ -101,15 +105,16 @@ def text_blocks(page: str | None) -> list[tuple]:
     page = page or ""
     blocks: list[tuple] = []
     parts: list[str] = []
-    inside: list[tuple[str, bool, bool]] = [("", False, False)]  # tag, aside, article
-    linked, link, heading = 0, False, False
+    inside: list[tuple[str, int, bool]] = [("", 0, False)]  # tag, how firmly aside, article
+    linked, link, heading, begun = 0, False, False, False
 
     def end_block() -> None:
-        nonlocal linked
+        nonlocal linked, begun
         words = html.unescape("".join(parts)).split()
         if words:
             _, aside, article = inside[-1]
-            blocks.append((" ".join(words), float(aside), float(article), float(heading), float(len(words)),
+            begun = begun or article and not aside
+            blocks.append((" ".join(words), float(aside > 0), float(article), float(heading), float(len(words)),
                            min(1.0, linked / len(words))))
         parts.clear()
         linked = 0
@@ -140,7 +145,14 @@ def text_blocks(page: str | None) -> list[tuple]:
         elif tag not in VOID:
             _, aside, article = inside[-1]
             names = re.split(r"[^a-z]+", " ".join(_NAMED.findall(piece["rest"])).lower())
-            aside = aside or tag in ASIDE_TAGS or tag == "header" and not article or tag != "body" and not ASIDE_NAMES.isdisjoint(names)
+            if tag in FIRM_TAGS:
+                aside = 3
+            elif tag != "body" and not FIRM_NAMES.isdisjoint(names):
+                aside = max(aside, 2)
+            elif tag in ASIDE_TAGS or tag == "header" and not article or tag != "body" and not ASIDE_NAMES.isdisjoint(names):
+                aside = max(aside, 1)
+            if tag in ARTICLE_TAGS and aside < (2 if begun else 3):
+                aside = 0
             inside.append((tag, aside, article or tag in ARTICLE_TAGS))
     parts.append(page[at:])
     end_block()

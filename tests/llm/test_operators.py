@@ -193,6 +193,16 @@ def test_main_text_leaves_the_page_furniture(spark):
     assert got == {1: (text, len(text)), 2: ("", 0), 3: ("", 0), 4: ("", 0)}
 
 
+def test_main_text_of_articles_in_named_wrappers(spark):
+    text = "word " * 40
+    pages = [f"<div class='layout has-sidebar'><article><p>{text}</p></article></div>",
+             f"<form><main class='social menu'><div class=has-sidebar><article><p>{text}</p></article></div></main></form>",
+             f"<html><head><title>T</title><script>'<p>'</script><body><article><p>{text}</p></article>",
+             f"<article><p>{text}</p></article><div id=comments><article><p>{text}</p></article></div><aside><article>{text}</article></aside>"]
+    df = spark.createDataFrame([(i, "u", p) for i, p in enumerate(pages)], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in main_text.main_text(df).collect()} == dict.fromkeys(range(4), text.strip())
+
+
 def test_personal_data_keeps_strict_matches_and_follows_mentions(spark):
     text = "é Call +1 (216) 555-4155 today, or 216 555-4155. Mail a.b@example.com, host 10.2.3.4, card 4539578763621486"
     other = [f"Ring +1 ({k}) 555-{k}9 or write k{k}@example.org from 10.0.{k % 200}.7 with version {k}.0 and item {k}" for k in range(200, 400)]
