@@ -110,16 +110,18 @@ def cut_texts(docs: DataFrame, longest: int) -> DataFrame:
 
 
 def sequences(docs: DataFrame, permitted: tuple[int, ...] = LENGTHS, sequence_cost: int = SEQUENCE_COST) -> DataFrame:
-    """One row per packed sequence: ``sequence, sequence_length, n_words, doc_ids, texts``.
+    """One row per packed sequence: ``sequence, sequence_length, n_words, doc_ids, texts, pieces, starts``.
 
     ``docs`` needs ``doc_id`` and ``text``.  ``texts`` holds the pieces in their
-    order in the sequence, ``doc_ids`` their documents.  Null texts and texts
+    order in the sequence, ``doc_ids`` their documents, ``pieces`` their numbers
+    there and ``starts`` their first words' places.  Null texts and texts
     without words are in no sequence.
     """
     pieces = cut_texts(docs, max(permitted)).withColumn("copy", F.monotonically_increasing_id()).checkpoint()
     placed = pack(pieces.select(F.col("copy").alias("doc_id"), "piece", "length"), permitted, sequence_cost)
     rows = placed.select(F.col("doc_id").alias("copy"), "sequence", "sequence_length", "start").join(pieces, "copy")
-    parts = F.sort_array(F.collect_list(F.struct("start", "doc_id", "text", "length")))
+    parts = F.sort_array(F.collect_list(F.struct("start", "doc_id", "text", "length", "piece")))
     return (rows.groupBy("sequence", "sequence_length").agg(parts.alias("parts"))
             .select("sequence", "sequence_length", F.aggregate("parts.length", F.lit(0).cast("long"), lambda a, x: a + x).alias("n_words"),
-                    F.col("parts.doc_id").alias("doc_ids"), F.col("parts.text").alias("texts")))
+                    F.col("parts.doc_id").alias("doc_ids"), F.col("parts.text").alias("texts"),
+                    F.col("parts.piece").alias("pieces"), F.col("parts.start").alias("starts")))

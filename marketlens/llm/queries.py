@@ -89,5 +89,8 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every document, or piece of a long one, in training sequences."""
-    sized = _table(spark, folder, "documents").select("doc_id", word_count(F.col("text")).alias("size"))
-    return PACK.pack(PACK.cut_lengths(sized, max(PACK.LENGTHS)))
+    packed = PACK.sequences(_table(spark, folder, "documents"))
+    parts = F.explode(F.arrays_zip("doc_ids", "pieces", "texts", "starts")).alias("x")
+    return packed.select("sequence", "sequence_length", parts).select(
+        F.col("x.doc_ids").alias("doc_id"), F.col("x.pieces").alias("piece"), word_count(F.col("x.texts")).alias("length"),
+        "sequence", "sequence_length", F.col("x.starts").alias("start"))

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marketlens.llm import exact_copies, language_model, line_dedup, main_text, mixing, near_copies, packing, personal_data, toxicity, vector_search
+from marketlens.llm import exact_copies, language_model, line_dedup, main_text, mixing, near_copies, packing, personal_data, queries, toxicity, vector_search
 from marketlens.llm.text import word_count
 
 SCHEMA = "doc_id long, text string, source string, hash string"
@@ -136,6 +136,15 @@ def test_packing_is_a_round_trip(spark, empty):
     assert packing.sequences(empty).count() == 0
 
 
+def test_sequences_tell_the_place_of_every_piece(spark, tmp_path):
+    docs(spark, [None, "a b", "w " * 5000, "c"]).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = packing.sequences(spark.read.parquet(f"{tmp_path}/documents.parquet")).collect()
+    places = sorted((d, p, len(t.split()), r.sequence_length, s) for r in rows for d, p, t, s in zip(r.doc_ids, r.pieces, r.texts, r.starts))
+    assert [x[:3] for x in places] == [(1, 0, 2), (2, 0, 4096), (2, 1, 904), (3, 0, 1)]
+    packed = queries.packed_documents(spark, str(tmp_path)).collect()
+    assert sorted((r.doc_id, r.piece, r.length, r.sequence_length, r.start) for r in packed) == places
+
+
 def test_language_model_counts_exactly(spark):
     texts = ["the cat sat", "THE cat ran", None, "the the\tdog", ""]
     df = docs(spark, texts)
