@@ -8,6 +8,8 @@ folder)`` and returns one result over all rows of its table.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,9 @@ from marketlens.llm import mixing as MIX
 from marketlens.llm import near_copies as NEAR
 from marketlens.llm import packing as PACK
 from marketlens.llm import personal_data as PERSONAL
+from marketlens.llm import token_alignment as TOKENS
 from marketlens.llm import toxicity as TOX
+from marketlens.llm import url_filter as URLS
 from marketlens.llm import vector_search as VECTORS
 from marketlens.llm.text import id_remainder, word_count
 
@@ -94,3 +98,20 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return packed.select("sequence", "sequence_length", parts).select(
         F.col("x.doc_ids").alias("doc_id"), F.col("x.pieces").alias("piece"), word_count(F.col("x.texts")).alias("length"),
         "sequence", "sequence_length", F.col("x.starts").alias("start"))
+
+
+#: Which hosts and paths to keep or leave out, whatever their words say.
+URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/")]
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to keep the address of every page."""
+    return URLS.judge_urls(_table(spark, folder, "pages"), URL_RULES)
+
+
+def aligned_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document's tokens under two tokenizers, aligned; ``tokenizers`` is their folder, by default TOKENIZER_DIR."""
+    tokenizers = tokenizers or os.environ["TOKENIZER_DIR"]
+    aligned = TOKENS.align_tokens(_table(spark, folder, "documents"), f"{tokenizers}/byte_bpe_50k.json", f"{tokenizers}/piece_bpe_32k.model")
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
