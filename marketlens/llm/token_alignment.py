@@ -9,12 +9,14 @@ hundred thousand for the usual ones, however large the corpus is.
 A minimal perfect hash gives every pair that occurs a place of its own in an
 array.  Each task sums its links in such an array; the arrays are added up as a
 tree.  A second pass over the documents aligns them again and looks their links
-up; every place also keeps its pair, which is compared.
+up; every place also keeps its pair, which is compared.  Both passes read the
+tokens from storage, so each text is encoded once.
 """
 
 from __future__ import annotations
 
-import os
+import json
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.hashing import MIX, spread
+from marketlens.session import run_folder
 
 #: Texts that a worker encodes at a time, and arrays that one task adds up.
 BATCH_TEXTS = 256
@@ -84,88 +87,124 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(others)}
 
 
+#: How the byte-level vocabulary splits a text before it merges bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
 class Pair:
     """The two tokenizers, with the bytes of all their tokens."""
 
     def __init__(self, byte_level_json: str, piece_model: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task a core
         import sentencepiece
-        from tokenizers import Tokenizer
+        import tiktoken
+        import tokenizers
 
-        self.a = Tokenizer.from_file(byte_level_json)
-        self.a.encode_special_tokens = True
+        with open(byte_level_json, encoding="utf-8") as file:
+            described = json.load(file)
         letters = _byte_letters()
-        self.a_bytes = [b""] * self.a.get_vocab_size()
-        for token, k in self.a.get_vocab().items():
-            self.a_bytes[k] = bytes(letters[c] for c in token) if all(c in letters for c in token) else token.encode()
+        special = {t["content"] for t in described["added_tokens"]}
+        ranks = {bytes(letters[c] for c in token): k for token, k in described["model"]["vocab"].items() if token not in special}
+        self.a = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        # The fast encoder fails on very long runs of white space; those texts go to the slower one.
+        self.runs_of_space = re.compile(r"\s{1000}")
+        self.a_slow = tokenizers.Tokenizer.from_file(byte_level_json)
+        self.a_slow.encode_special_tokens = True
+        self.a_bytes = [b""] * (max(ranks.values()) + 1)
+        for token, k in ranks.items():
+            self.a_bytes[k] = token
         self.b = sentencepiece.SentencePieceProcessor(model_file=piece_model)
         pieces = [self.b.id_to_piece(k) for k in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(k) else p.replace("▁", " ").encode()
                         for k, p in enumerate(pieces)]
-        self.a_length = np.array([len(x) for x in self.a_bytes], np.int64)
-        self.b_length = np.array([len(x) for x in self.b_bytes], np.int64)
 
-    def encode(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def encode(self, texts: list[str | None]) -> Iterator[tuple[list[int], list[int]]]:
         """Each text's ids; none for texts that are null, empty or changed by a tokenizer."""
-        filled = [t for t in texts if t]
-        none = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        coded = zip(self.a.encode_batch([" " + t for t in filled], add_special_tokens=False),
-                    self.b.encode(filled, num_threads=1), filled)
+        coded = iter(self.b.encode([t for t in texts if t], num_threads=1))
         for text in texts:
             if not text:
-                yield none
+                yield [], []
                 continue
-            a, b, text = next(coded)
-            a, whole = a.ids, (" " + text).encode()
+            b, text = next(coded), " " + text
+            whole = text.encode()
+            if self.runs_of_space.search(text):
+                a = self.a_slow.encode(text, add_special_tokens=False).ids
+            else:
+                a = self.a.encode_ordinary(text)
             same = b"".join(map(self.a_bytes.__getitem__, a)) == whole == b"".join(map(self.b_bytes.__getitem__, b))
-            yield (np.array(a, np.int64), np.array(b, np.int64)) if same else none
+            yield (a, b) if same else ([], [])
 
-    def groups(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each group, the places of its last token among ``a`` and among ``b``."""
-        _, in_a, in_b = np.intersect1d(np.cumsum(self.a_length[a]), np.cumsum(self.b_length[b]),
-                                       assume_unique=True, return_indices=True)
-        return in_a, in_b
 
+class Aligned:
+    """The tokens of some texts one after another, and where tokens of both kinds end together."""
 
-def _keys(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return (a.astype(np.uint64) << np.uint64(32)) | b.astype(np.uint64)
+    def __init__(self, rows: pd.DataFrame, a_length: np.ndarray, b_length: np.ndarray):
+        self.a, self.b = (np.frombuffer(b"".join(rows[c]), np.int32) for c in ("a", "b"))
+        self.n_a, self.n_b = (rows[c].str.len().to_numpy(np.int64) // 4 for c in ("a", "b"))
+        ends_a, ends_b = np.cumsum(a_length[self.a]), np.cumsum(b_length[self.b])
+        size = int(ends_a[-1]) + 1 if len(ends_a) else 1
+        ends = np.zeros((2, size), bool)
+        ends[0, ends_a] = ends[1, ends_b] = True
+        # Both tokenizers end every text, so no group reaches into the next text.
+        self.in_a, self.in_b = np.flatnonzero(ends[1, ends_a]), np.flatnonzero(ends[0, ends_b])
+        self.keys = (self.a[self.in_a].astype(np.uint64) << np.uint64(32)) | self.b[self.in_b].astype(np.uint64)
+        self.text = np.repeat(np.arange(len(rows)), self.n_a)[self.in_a]  # each group's text
 
+    def groups(self, names: Names) -> list[str]:
+        """Each text's groups as ``a1,a2|b1;a3|b2,b3``."""
+        last_a, last_b = np.zeros(len(self.a), bool), np.zeros(len(self.b), bool)
+        last_a[self.in_a], last_b[self.in_b] = True, True
+        before = np.concatenate([[0], self.in_b[:-1] + 1]) if len(self.in_b) else self.in_b
+        order = np.empty(len(self.a) + len(self.b), np.int64)
+        order[np.arange(len(self.a)) + np.repeat(before, np.diff(self.in_a, prepend=-1))] = names.a(self.a, last_a)
+        order[np.arange(len(self.b)) + np.repeat(self.in_a + 1, np.diff(self.in_b, prepend=-1))] = names.b(self.b, last_b)
+        parts = list(map(names.written.__getitem__, order.tolist()))
+        ends = np.cumsum(self.n_a + self.n_b).tolist()
+        return ["".join(parts[start:end])[:-1] for start, end in zip([0, *ends], ends)]
 
-def _joined(a: np.ndarray, b: np.ndarray, in_a: np.ndarray, in_b: np.ndarray) -> str:
-    """``a1,a2|b1;a3|b2,b3``: the groups' ids in order."""
-    left, right = list(map(str, a.tolist())), list(map(str, b.tolist()))
-    at_a, at_b, parts = 0, 0, []
-    for i, j in zip((in_a + 1).tolist(), (in_b + 1).tolist()):
-        parts.append(",".join(left[at_a:i]) + "|" + ",".join(right[at_b:j]))
-        at_a, at_b = i, j
-    return ";".join(parts)
 
+class Names:
+    """All ids as text, each with the sign that follows it: inside a group's half, and at its end."""
 
-def count_links(docs: DataFrame, byte_level_json: str, piece_model: str) -> tuple[PerfectHash, np.ndarray]:
-    """The hash of all linked pairs and, by its places, how many links of ``docs`` hold each."""
+    def __init__(self, n_a: int, n_b: int):
+        self.n_a, self.n_b = n_a, n_b
+        self.written = [f"{k}{sign}" for n, signs in ((n_a, ",|"), (n_b, ",;")) for sign in signs for k in range(n)]
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pair, keys, counts = Pair(byte_level_json, piece_model), np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        waiting: list[np.ndarray] = []
+    def a(self, ids: np.ndarray, last: np.ndarray) -> np.ndarray:
+        return ids + last * self.n_a
+
+    def b(self, ids: np.ndarray, last: np.ndarray) -> np.ndarray:
+        return ids + last * self.n_b + 2 * self.n_a
+
+
+def tokenize(docs: DataFrame, byte_level_json: str, piece_model: str) -> DataFrame:
+    """``doc_id, a, b``: each text's ids under both tokenizers, as 32-bit numbers, stored under the shared folder."""
 
-        def merged() -> tuple[np.ndarray, np.ndarray]:
-            new = np.concatenate([keys, *waiting])
-            weight = np.concatenate([counts, np.ones(len(new) - len(keys), np.int64)])
-            held, where = np.unique(new, return_inverse=True)
-            return held, np.bincount(where, weight, len(held)).astype(np.int64)
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pair = Pair(byte_level_json, piece_model)
+        for batch in batches:
+            for start in range(0, len(batch), BATCH_TEXTS):
+                part = batch.iloc[start:start + BATCH_TEXTS]
+                ids = [[np.array(x, np.int32).tobytes() for x in both] for both in pair.encode(part["text"].tolist())]
+                yield pd.DataFrame({"doc_id": part["doc_id"].array, "a": [x[0] for x in ids], "b": [x[1] for x in ids]})
+
+    path = run_folder(docs.sparkSession, "tokens")
+    docs.select("doc_id", "text").mapInPandas(encode, "doc_id long, a binary, b binary").write.option("compression", "zstd").parquet(path)
+    return docs.sparkSession.read.parquet(path)
 
+
+def count_links(tokens: DataFrame, a_length: np.ndarray, b_length: np.ndarray) -> tuple[PerfectHash, np.ndarray]:
+    """The hash of all linked pairs and, by its places, how many links of ``tokens`` hold each."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for batch in batches:
             for start in range(0, len(batch), BATCH_TEXTS):
-                for a, b in pair.encode(batch["text"].iloc[start:start + BATCH_TEXTS].tolist()):
-                    in_a, in_b = pair.groups(a, b)
-                    waiting.append(_keys(a[in_a], b[in_b]))
-                if sum(map(len, waiting)) > 1_000_000:
-                    keys, counts = merged()
-                    waiting = []
-        keys, counts = merged()
+                new, times = np.unique(Aligned(batch.iloc[start:start + BATCH_TEXTS], a_length, b_length).keys, return_counts=True)
+                keys, where = np.unique(np.concatenate([keys, new]), return_inverse=True)
+                counts = np.bincount(where, np.concatenate([counts, times]), len(keys)).astype(np.int64)
         yield pd.DataFrame({"keys": [keys.tobytes()], "counts": [counts.tobytes()]})
 
-    counted = docs.select("text").mapInPandas(count, "keys binary, counts binary").checkpoint()
+    counted = tokens.select("a", "b").mapInPandas(count, "keys binary, counts binary").checkpoint()
 
     def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -175,7 +214,7 @@ def count_links(docs: DataFrame, byte_level_json: str, piece_model: str) -> tupl
     # Distinct pairs are few whatever the corpus: see the top of this file.
     distinct = counted.select("keys").mapInPandas(unpack, "key long").distinct().toPandas()["key"].to_numpy(np.int64)
     index = PerfectHash(np.sort(distinct.view(np.uint64)))
-    shared = docs.sparkSession.sparkContext.broadcast(vars(index))
+    shared = tokens.sparkSession.sparkContext.broadcast(vars(index))
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         index = object.__new__(PerfectHash)
@@ -216,33 +255,34 @@ def align_tokens(docs: DataFrame, byte_level_json: str, piece_model: str) -> Dat
     token's most frequent ones, ties included.  Null and empty texts, and texts
     that one of the tokenizers normalises to other bytes, have no tokens.
 
-    The two paths must be readable on every worker.
+    The ids of the first vocabulary must follow the order of its merges.  The
+    two paths must be readable on every worker.
     """
-    index, counts = count_links(docs, byte_level_json, piece_model)
+    pair = Pair(byte_level_json, piece_model)
+    lengths = [np.array([len(x) for x in held], np.int64) for held in (pair.a_bytes, pair.b_bytes)]
+    del pair
+    tokens = tokenize(docs, byte_level_json, piece_model)
+    index, counts = count_links(tokens, *lengths)
     second = (index.keys & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    most = np.zeros(int(second.max(initial=0)) + 1, np.int64)
+    most = np.zeros(len(lengths[1]), np.int64)
     np.maximum.at(most, second, counts)
-    shared = docs.sparkSession.sparkContext.broadcast((vars(index), counts, most))
+    shared = docs.sparkSession.sparkContext.broadcast((vars(index), counts, counts == most[second]))
 
-    def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, counts, most = shared.value
-        index, pair = object.__new__(PerfectHash), Pair(byte_level_json, piece_model)
+    def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, counts, is_most = shared.value
+        index, names = object.__new__(PerfectHash), Names(*map(len, lengths))
         vars(index).update(held)
         for batch in batches:
             for start in range(0, len(batch), BATCH_TEXTS):
-                part, rows = batch.iloc[start:start + BATCH_TEXTS], []
-                for doc_id, (a, b) in zip(part["doc_id"], pair.encode(part["text"].tolist())):
-                    if not len(a):
-                        rows.append((doc_id, 0, 0, 0, 0, 0, 0, ""))
-                        continue
-                    in_a, in_b = pair.groups(a, b)
-                    keys = _keys(a[in_a], b[in_b])
-                    at = index.place(keys)
-                    if (index.keys[at] != keys).any():
-                        raise ValueError("documents changed between the two passes")
-                    links = counts[at]
-                    rows.append((doc_id, len(a), len(b), len(keys), len(keys), int((links == most[b[in_b]]).sum()),
-                                 int(links.sum()), _joined(a, b, in_a, in_b)))
-                yield pd.DataFrame(rows, columns=["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"])
-
-    return docs.select("doc_id", "text").mapInPandas(align, _ALIGNED)
+                part = batch.iloc[start:start + BATCH_TEXTS]
+                found, n = Aligned(part, *lengths), len(part)
+                at = index.place(found.keys)
+                if (index.keys[at] != found.keys).any():
+                    raise ValueError("a link is missing from the counts")
+                n_groups = np.bincount(found.text, minlength=n)
+                yield pd.DataFrame({
+                    "doc_id": part["doc_id"].array, "n_a": found.n_a, "n_b": found.n_b, "n_groups": n_groups, "n_links": n_groups,
+                    "n_best": np.bincount(found.text, is_most[at], n).astype(np.int64),
+                    "count_sum": np.bincount(found.text, counts[at], n).astype(np.int64), "groups": found.groups(names)})
+
+    return tokens.mapInPandas(look_up, _ALIGNED)

@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from marketlens.llm import hard_negatives, token_alignment, url_filter
 
@@ -85,16 +86,17 @@ def test_perfect_hash_gives_every_key_its_own_place():
 
 def test_token_alignment(spark, tokenizers, monkeypatch):
     texts = ["the house", "The cat sat on the mat. The cat sat.", "Straße, naïve café 漢字 🙂", "a  b\n\n c\t", "<|endoftext|> and <s> </s>",
-             None, "", " ", "ﬁne ½ ™", "x" * 20_000, "word " * 20_000, "The cat sat on the mat. The cat sat.", "low▁line", "123456 7,8"]
+             None, "", " ", "ﬁne ½ ™", "x" * 20_000, "word " * 20_000, "The cat sat on the mat. The cat sat.", "low▁line", "123456 7,8", "a" + " " * 200_000 + "b"]
     docs = spark.createDataFrame([(i, t, 5, "x") for i, t in enumerate(texts)], "doc_id long, text string, n_a int, groups string").repartition(5)
     monkeypatch.setattr(token_alignment, "TREE_FAN", 2)
     got = {r.doc_id: r for r in token_alignment.align_tokens(docs, *tokenizers).collect()}
     assert len(got) == len(texts)
 
-    pair = token_alignment.Pair(*tokenizers)
+    pair, first = token_alignment.Pair(*tokenizers), Tokenizer.from_file(tokenizers[0])
+    first.encode_special_tokens = True
     links, expected = Counter(), {}
     for i, text in enumerate(texts):
-        a = pair.a.encode(" " + (text or ""), add_special_tokens=False).ids if text else []
+        a = first.encode(" " + text, add_special_tokens=False).ids if text else []
         b = pair.b.encode(text) if text else []
         whole = (" " + (text or "")).encode()
         if b"".join(pair.a_bytes[k] for k in a) != whole or b"".join(pair.b_bytes[k] for k in b) != whole:
