@@ -14,6 +14,8 @@ from marketlens.functions import dates as D
 from marketlens.functions.codecs import encode_activity_value
 from marketlens.operators import activity as ACT
 from marketlens.operators import catalog as CAT
+from marketlens.operators import categories as CGR
+from marketlens.operators import customers as CUS
 from marketlens.operators import locations as LOC
 from marketlens.operators import pricing as PR
 from marketlens.operators import quality as QA
@@ -96,6 +98,18 @@ def product_reversal_rate(spark: SparkSession, folder: str) -> DataFrame:
     return SAL.product_reversal_rate(*_both(spark, folder))
 
 
+def monthly_category_brand_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return CGR.monthly_category_brand_sales(*_both(spark, folder))
+
+
+def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    return CUS.customer_cohorts(purchases(spark, folder))
+
+
+def bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return CUS.bought_together(purchases(spark, folder))
+
+
 # --- recent sales ------------------------------------------------------------------
 
 def last_selling_day(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,8 @@
   and end, seller and order counts) for table sinks.
 * ``start_product_totals`` -- running net and gross sales per product, kept
   across restarts by the checkpoint and published as an upserted table.
+* ``start_category_sales`` -- live sales per product category and window, the
+  stream joined to the catalog.
 
 Every query needs a checkpoint folder on shared storage: it records consumed
 offsets, the watermark and the aggregation state, so a restarted query
@@ -26,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.operators import activity as ACT
+from marketlens.operators.categories import category_windows
 from marketlens.operators.sales import product_sales_partials
 from marketlens.functions.money import to_amount
 from marketlens.schemas import ACTIVITY_SCHEMA
@@ -85,6 +88,26 @@ def start_window_stream(
     return write_stream(windows, checkpoint, sink_format, sink_path, trigger=trigger)
 
 
+def start_category_sales(
+    records: DataFrame,
+    products: DataFrame,
+    checkpoint: str,
+    sink_format: str,
+    sink_path: str | None = None,
+    trigger: Mapping[str, object] | None = None,
+    window: str = "1 hour",
+    watermark_delay: str = "15 minutes",
+) -> StreamingQuery:
+    """Publish each closed window's sales per category: ``categoryname,
+    product_count, gross_sales_price, net_sales_price, date``.
+
+    Unusable messages are left out; ``start_quarantine`` lists them.  The
+    watermark follows all usable orders, also those for unlisted products.
+    """
+    windows = category_windows(ACT.order_events(records, strict=False), products, window, watermark_delay)
+    return write_stream(windows, checkpoint, sink_format, sink_path, trigger=trigger)
+
+
 def start_quarantine(
     records: DataFrame,
     checkpoint: str,
