@@ -6,8 +6,9 @@ probes.  The filter is built in slices on the executors and sent to all
 workers; a corpus with more pairs than one filter may hold is scored in several
 passes, each with the pairs of a part of all first words.
 
-Counts of single words are exact: the most frequent words travel with the
-filter, and the few remaining ones meet their counts in a join.
+The filter also tells how often a word starts a pair.  The share of single words
+is exact: the counts of the most frequent words travel with the filter, and the
+few remaining ones meet theirs in a join.
 """
 
 from __future__ import annotations
@@ -41,17 +42,18 @@ _SUMS = "doc_id long, n_tokens long, n_known long, base double, score double, ra
 
 def _token_batches(texts: Iterator[str | None], known: WordHashes, most: int = 500_000) -> Iterator[tuple[np.ndarray, list[int]]]:
     """Token hashes of some whole texts, each with its end, after one leading end; and each text's number of tokens."""
-    tokens, lengths = [_END], []
+    first = known.of([_END])
+    tokens, lengths, held = [first], [], 0
     for text in texts:
-        words = words_of(text)
-        tokens += words
-        tokens.append(_END)
-        lengths.append(len(words) + 1)
-        if len(tokens) > most:
-            yield known.of(tokens), lengths
-            tokens, lengths = [_END], []
+        # Only hashes wait for the batch to fill; the words themselves go at once.
+        tokens.append(known.of([*words_of(text), _END]))
+        lengths.append(len(tokens[-1]))
+        held += lengths[-1]
+        if held > most:
+            yield np.concatenate(tokens), lengths
+            tokens, lengths, held = [first], [], 0
     if lengths:
-        yield known.of(tokens), lengths
+        yield np.concatenate(tokens), lengths
 
 
 def _pairs(tokens: np.ndarray) -> np.ndarray:
@@ -117,7 +119,7 @@ def count_tokens(docs: DataFrame, parts: int, slices: int) -> DataFrame:
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = WordHashes()
-        for tokens, _ in _token_batches((x for b in batches for x in b["text"]), known, 3_000_000):
+        for tokens, _ in _token_batches((x for b in batches for x in b["text"]), known, 2_000_000):
             first = spread(tokens[:-1])
             # A first word's own count lies with its pairs.
             for kind, keys, part in ((0, tokens[1:], 0), (1, _pairs(tokens), first % np.uint64(parts)),
@@ -207,9 +209,7 @@ def _score_part(docs: DataFrame, counted: DataFrame, part: int, parts: int, slic
                 exact = model.exact(tokens)
                 first = spread(tokens[:-1])
                 here = np.flatnonzero(first % np.uint64(parts) == part)
-                before = exact[here].astype(float)
-                unknown = before == 0
-                before[unknown] = model.probe(first[here[unknown]])
+                before = model.probe(first[here])
                 pair = np.minimum(model.probe(_pairs(tokens)[here]), before)
                 single, is_rare = exact[here + 1] / (model.total + 1), exact[here + 1] == 0
                 score = np.zeros(len(first))

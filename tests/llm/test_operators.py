@@ -136,6 +136,53 @@ def test_packing_is_a_round_trip(spark, empty):
     assert packing.sequences(empty).count() == 0
 
 
+def test_packing_chooses_among_lengths():
+    rng = random.Random(10)
+    for draw in (lambda: rng.randint(1, 900), lambda: int(2 ** rng.uniform(0, 12))):
+        lengths = [draw() for _ in range(3000)]
+        bins, starts, final = packing.best_fit(lengths, packing.LENGTHS)
+        spans = defaultdict(list)
+        for k, start, length in zip(bins, starts, lengths):
+            spans[k].append((start, length))
+        for k, parts in spans.items():
+            at = 0
+            for start, length in sorted(parts):
+                assert start == at
+                at += length
+            assert final[k] == min(c for c in packing.LENGTHS if c >= at)
+        # A choice of lengths costs less than the longest one alone, shrunk at the end or not.
+        longest = packing.best_fit(lengths, packing.LENGTHS[-1:])[0]
+        used = Counter()
+        for k, length in zip(longest, lengths):
+            used[k] += length
+        alone = sum(packing.sequence_cost(min(c for c in packing.LENGTHS if c >= n)) for n in used.values())
+        assert sum(map(packing.sequence_cost, final)) < 0.98 * alone
+
+
+def test_packing_is_near_the_best_of_all_ways():
+    def best(lengths, bins=()):
+        if not lengths:
+            return sum(packing.sequence_cost(min(c for c in packing.LENGTHS if c >= b)) for b in bins)
+        first, rest = lengths[0], lengths[1:]
+        ways = [best(rest, (*bins, first))]
+        ways += [best(rest, (*bins[:k], b + first, *bins[k + 1:])) for k, b in enumerate(bins) if b + first <= packing.LENGTHS[-1]]
+        return min(ways)
+
+    rng, excess = random.Random(11), []
+    for _ in range(40):
+        lengths = [int(2 ** rng.uniform(5, 12)) for _ in range(7)]
+        cost = sum(map(packing.sequence_cost, packing.best_fit(lengths, packing.LENGTHS)[2]))
+        excess.append(cost / best(lengths))
+    assert min(excess) >= 1 - 1e-9 and np.mean(excess) < 1.05 and max(excess) < 1.3
+
+
+def test_packing_in_several_groups_keeps_repeated_rows(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_PIECES", 20)
+    df = docs(spark, [f"w{i} " * (i % 7) for i in range(100)])
+    rows = packing.sequences(df.unionAll(df)).collect()
+    assert Counter(t for r in rows for t in r.texts) == Counter({f"w{i} " * (i % 7): 2 for i in range(100) if i % 7})
+
+
 def test_sequences_tell_the_place_of_every_piece(spark, tmp_path):
     docs(spark, [None, "a b", "w " * 5000, "c"]).write.parquet(f"{tmp_path}/documents.parquet")
     rows = packing.sequences(spark.read.parquet(f"{tmp_path}/documents.parquet")).collect()
@@ -170,8 +217,7 @@ def test_language_model_scores_rare_words_by_their_counts(spark, monkeypatch):
         monkeypatch.setattr(language_model, "FREQUENT_WORDS", 200_000)
         every = scores(bits)
         monkeypatch.setattr(language_model, "FREQUENT_WORDS", 3)
-        # Counts of first words come from the filter, to a power of two.
-        assert scores(bits) == pytest.approx(every, rel=0.02)
+        assert scores(bits) == pytest.approx(every, rel=1e-12)
 
 
 def test_vector_search_equals_brute_force(spark):
