@@ -42,9 +42,9 @@ def parse_order_value(value: Column | str) -> Column:
 # Spark's JSON reader turns a number or boolean in a text field into text.  This
 # pattern finds the messages that may hold one, in any object; only they are
 # parsed again, with their types.
-_CLOSES_LIST = r"\}\s*\]\s*,"  # may close the list around the message
+_CLOSES_LIST = r"\}\s*\]"  # may close the list around the message
 _TEXT_KEYS = [c for c in ORDER_COLUMNS if c != "price"]
-_SUSPECT = rf'"({"|".join(_TEXT_KEYS)})"\s*:\s*+(?!"|null\b)'
+_SUSPECT = rf'("({"|".join(_TEXT_KEYS)})"|\\[^"]*")\s*:\s*+(?!"|null\b)'  # a key may be written with escapes
 
 
 def _has_wrong_types(value: Column) -> Column:

@@ -26,15 +26,17 @@ def _col(c: Column | str) -> Column:
 def price_sum(price: Column | str, sign: Column | None = None) -> Column:
     """Aggregate: the exact sum of the prices, each taken with ``sign`` (-1, 0 or 1) if given.
 
-    Null prices, those that are not finite and those of 10**18 or more have no
-    part in the sum; a sum without any part is null.  A price with sign 0 has no
-    part either.
+    Null prices and those that are not finite have no part in the sum; a sum
+    without any part is null.  A price with sign 0 has no part either.  A price
+    of 10**18 or more, which no sum could hold exactly, fails the query.
     """
     p = _col(price)
-    thousandths = F.round(p * F.lit(1000.0))
+    thousandths = F.rint(p * F.lit(1000.0))
     small = (F.abs(p) < F.lit(1e9)) & (thousandths / F.lit(1000.0) == p)
     fast = F.when(small, thousandths.cast("long"))
-    wide = F.when(~small, p.try_cast(f"decimal(27,{SCALE})"))
+    too_large = (F.abs(p) >= F.lit(1e18)) & (F.abs(p) < F.lit(float("inf")))
+    wide = F.when(~small, F.when(too_large, F.raise_error(F.lit("a price of 10^18 or more has no exact sum")))
+                  .otherwise(p.try_cast(f"decimal(27,{SCALE})")))
     if sign is not None:
         fast = F.when(sign != 0, fast * sign)
         wide = F.when(sign > 0, wide).when(sign < 0, -wide)

@@ -1,6 +1,11 @@
 """Edge cases of the batch semantics: status text, null ids, unsold and
 unknown products, repeated listings, the lookback bounds, ties and exact sums."""
 
+from decimal import Decimal
+
+import pytest
+
+from marketlens.functions.money import price_sum
 from marketlens.operators.catalog import catalog_orders
 from marketlens.operators.locations import location_order_counts, rank_locations, top_selling_location
 from marketlens.operators.pricing import price_changes
@@ -113,3 +118,11 @@ def test_reversal_needs_an_earlier_row_of_the_same_order(spark):
     products = spark.createDataFrame([("p",), ("p",), ("q",), (None,)], "productid string")
     got = {tuple(r) for r in product_reversal_rate(orders, products).collect()}
     assert got == {("p", 4, 1, 0.25), ("q", 0, 0, None), (None, 0, 0, None)}
+
+
+def test_prices_too_large_for_an_exact_sum_fail(spark):
+    orders = orders_df(spark, [dict(product_id="p", price=9e17), dict(product_id="p", price=0.001), dict(product_id="q", price=float("nan"))])
+    sums = {r.product_id: r.s for r in orders.groupBy("product_id").agg(price_sum("price").alias("s")).collect()}
+    assert sums == {"p": Decimal("900000000000000000.001"), "q": None}
+    with pytest.raises(Exception, match="no exact sum"):
+        orders_df(spark, [dict(price=1e18)]).agg(price_sum("price")).collect()

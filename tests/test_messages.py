@@ -44,12 +44,13 @@ def test_decode_and_validate(spark):
 def test_only_whole_well_typed_objects_decode(spark):
     # Made-up messages for the test: good ones, then malformed ones.
     good = json.dumps(GOOD)
-    accepted = [json.dumps({**GOOD, "note": {"status": 5}}), json.dumps({**GOOD, "note": [{"a": 1}], "x": 2})]
+    accepted = [json.dumps({**GOOD, "note": {"status": 5}}), json.dumps({**GOOD, "note": [{"a": 1}], "x": 2}),
+                json.dumps({**GOOD, "note": [{"a": 1}]}), good.replace('"status"', '"statu\\u0073"')]
     rejected = [good + " junk", good + good, good + "," + good, good.replace('"', "'"), good.replace("12.5", "NaN"),
                 good.replace("12.5", '"NaN"'), good.replace("12.5", '"Infinity"'), good.encode().replace(b'"o"', b'"\xff"'),
-                "null", good + '],"x":[' + good]
+                "null", good + '],"x":[' + good, good + "]}", good + " ] }", good.replace('"status": "Created"', '"statu\\u0073": 5')]
     decoded = [r.offset for r in decode_orders(_records(spark, accepted + rejected)).collect()]
-    assert sorted(decoded) == [0, 1]
+    assert sorted(decoded) == list(range(len(accepted)))
 
 
 def test_encode_activity_round_trip(spark):

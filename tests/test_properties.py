@@ -42,5 +42,5 @@ def test_small_and_unusable_prices(spark):
         return spark.createDataFrame([(p,) for p in prices], "price double").agg(to_amount(price_sum("price")).alias("s")).first().s
 
     assert total([0.0004] * 10) == 0.004
-    assert total([1.5, 1e300, float("nan"), float("inf"), None]) == 1.5
-    assert total([1e300]) is None
+    assert total([1.5, float("nan"), float("inf"), None]) == 1.5
+    assert total([float("nan")]) is None
