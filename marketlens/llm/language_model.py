@@ -209,7 +209,8 @@ def _score_part(docs: DataFrame, counted: DataFrame, part: int, parts: int, slic
                 exact = model.exact(tokens)
                 first = spread(tokens[:-1])
                 here = np.flatnonzero(first % np.uint64(parts) == part)
-                before = model.probe(first[here])
+                starting, of = np.unique(first[here], return_inverse=True)  # frequent words take many probes
+                before = model.probe(starting)[of]
                 pair = np.minimum(model.probe(_pairs(tokens)[here]), before)
                 single, is_rare = exact[here + 1] / (model.total + 1), exact[here + 1] == 0
                 score = np.zeros(len(first))

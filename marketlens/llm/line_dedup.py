@@ -1,9 +1,12 @@
 """Remove passages of several lines that repeat across the corpus.
 
-A passage is two or more lines in a row, or one long line.  Every two
-neighbouring lines are looked up by the SHA-256 of their bytes, so a repeated
-passage is found from its first line to its last, whatever text surrounds it.
-Blank lines count only as part of what they separate.
+Texts are cut where their own lines say so: hashes of two neighbouring lines
+roll over the text, and a place counts as a boundary where its hash is not above
+both neighbours'.  The choice depends on the lines around it alone, so a passage
+has the same boundaries in every text, and each passage of three lines or more
+has at least one.  The lines at a boundary lead to their first occurrence in the
+corpus; from there both texts are compared byte by byte, line by line to both
+ends.  Long lines and long pairs of lines are always boundaries.
 
 Everything here is a column expression; no row leaves the JVM.
 """
@@ -13,15 +16,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.text import WHITE_SPACE
+from marketlens.llm.text import WHITE_SPACE, word_count
 
 #: Characters from which a single line counts as a passage.
 PASSAGE_CHARS = 200
-
-
-def line_chunks(text: Column) -> Column:
-    """The lines of a text in order; joined by newlines they are the text."""
-    return F.split(text, "\n")
+#: Words below which a repeated passage stays: short exchanges and headings are no boilerplate.
+PASSAGE_WORDS = 10
+#: Copies of each first text that its many repeats are dealt over.
+TEXT_COPIES = 4
 
 
 def _let(value: Column, body) -> Column:
@@ -29,50 +31,83 @@ def _let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def line_passages(text: Column, passage_chars: int = PASSAGE_CHARS) -> Column:
-    """``start, end, digest`` of every two neighbouring lines and every long line; lines count from 1."""
+def boundaries(text: Column, passage_chars: int = PASSAGE_CHARS) -> Column:
+    """``start, digest`` of the line pairs at boundaries and of long lines; lines count from 1, blank ones only as part of a pair."""
+
+    def passage(lines: Column, start: Column, end: Column) -> Column:
+        return _let(F.array_join(F.slice(lines, start, end - start + 1), "\n"), lambda x: F.struct(
+            start.alias("start"), F.xxhash64(x).alias("digest"), (F.length(x) >= passage_chars).alias("long")))
+
+    def of_lines(lines: Column) -> Column:
+        numbers = F.sequence(F.lit(1), F.size(lines))
+        filled = F.filter(numbers, lambda i: F.btrim(F.get(lines, i - 1), F.lit(WHITE_SPACE)) != "")
+        pairs = _let(filled, lambda f: F.transform(F.slice(f, 1, F.greatest(F.size(f) - 1, F.lit(0))), lambda i, k: passage(lines, i, F.get(f, k + 1))))
+        chosen = _let(pairs, lambda p: F.filter(p, lambda x, k: x["long"] | F.coalesce(x["digest"] <= F.get(p, k + 1)["digest"], F.lit(False))
+                                                | F.coalesce(x["digest"] <= F.get(p, k - 1)["digest"], F.size(p) == 1)))
+        long = F.filter(numbers, lambda i: F.length(F.get(lines, i - 1)) >= passage_chars)
+        return F.concat(chosen, F.transform(long, lambda i: passage(lines, i, i)))
+
+    return _let(F.split(text, "\n"), of_lines)
+
+
+def repeated_runs(text: Column, other: Column, shift: Column, passage_chars: int = PASSAGE_CHARS, passage_words: int = PASSAGE_WORDS) -> Column:
+    """Lines of ``text`` in passages that stand in ``other`` as well, ``shift`` lines earlier."""
 
-    def spans(lines: Column) -> Column:
-        filled = F.filter(F.sequence(F.lit(1), F.size(lines)), lambda i: F.btrim(F.get(lines, i - 1), F.lit(WHITE_SPACE)) != "")
-        pairs = _let(filled, lambda f: F.transform(f, lambda i, k: F.struct(i.alias("start"), F.get(f, k + 1).alias("end"))))
-        long = F.filter(F.sequence(F.lit(1), F.size(lines)), lambda i: F.length(F.get(lines, i - 1)) >= passage_chars)
-        return F.concat(F.filter(pairs, lambda x: x["end"].isNotNull()),
-                        F.transform(long, lambda i: F.struct(i.alias("start"), i.alias("end"))))
+    def compare(lines: Column, others: Column) -> Column:
+        end = F.size(lines) + 1
 
-    def digest(lines: Column, span: Column) -> Column:
-        passage = F.array_join(F.slice(lines, span["start"], span["end"] - span["start"] + 1), "\n")
-        return F.unhex(F.sha2(passage.cast("binary"), 256))
+        def same(j: Column) -> Column:
+            return F.coalesce(F.get(lines, j - 1) == F.get(others, j - 1 - shift), F.lit(False))
 
-    return _let(line_chunks(text), lambda lines: F.transform(
-        spans(lines), lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"), digest(lines, x).alias("digest"))))
+        breaks = F.filter(F.sequence(F.lit(0), end), lambda j: (j == 0) | (j == end) | ~same(j))
+        runs = _let(breaks, lambda b: F.transform(b, lambda j, k: F.struct((j + 1).alias("start"), (F.get(b, k + 1) - j - 1).alias("n"))))
 
+        def is_passage(run: Column) -> Column:
+            passage = F.array_join(F.slice(lines, run["start"], F.greatest(run["n"], F.lit(0))), "\n")
+            return (run["n"] > 0) & ((run["n"] > 1) | (F.length(passage) >= passage_chars)) & (word_count(passage) >= passage_words)
 
-def repeated_lines(docs: DataFrame, passage_chars: int = PASSAGE_CHARS) -> DataFrame:
-    """``doc_id, line``: lines (from 1) of passages that stand earlier in the corpus, some more than once."""
-    keys = (docs.where(F.col("text") != "").select("doc_id", F.explode(line_passages(F.col("text"), passage_chars)).alias("x"))
-            .select("x.digest", "doc_id", "x.start", "x.end").checkpoint())
-    place = F.struct("doc_id", "start", "end")
+        return F.flatten(F.transform(F.filter(runs, lambda r: F.coalesce(is_passage(r), F.lit(False))),
+                                     lambda r: F.sequence(r["start"], r["start"] + r["n"] - 1)))
+
+    return _let(F.split(text, "\n"), lambda lines: _let(F.split(other, "\n"), lambda others: compare(lines, others)))
+
+
+def first_occurrences(docs: DataFrame, passage_chars: int = PASSAGE_CHARS) -> DataFrame:
+    """``doc_id, other, shift``: texts that share lines at a boundary with an earlier place, ``shift`` lines above, in ``other``."""
+    keys = (docs.where(F.col("text") != "").select("doc_id", F.explode(boundaries(F.col("text"), passage_chars)).alias("x"))
+            .select("x.digest", "doc_id", "x.start").checkpoint())
+    place = F.struct("doc_id", "start")
     repeated = keys.groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first")).where("n > 1").drop("n")
-    # A passage that overlaps its own first occurrence leaves that one whole.
-    start = F.when(F.col("first.doc_id") == F.col("doc_id"), F.greatest("start", F.col("first.end") + 1)).otherwise(F.col("start"))
     return (keys.join(repeated, "digest").where(place > F.col("first"))
-            .select("doc_id", F.explode(F.sequence(start, F.col("end"))).alias("line")))
+            .select("doc_id", F.col("first.doc_id").alias("other"), (F.col("start") - F.col("first.start")).alias("shift")).distinct())
 
 
-def drop_repeated_passages(docs: DataFrame, passage_chars: int = PASSAGE_CHARS) -> DataFrame:
+def drop_repeated_passages(docs: DataFrame, passage_chars: int = PASSAGE_CHARS, passage_words: int = PASSAGE_WORDS) -> DataFrame:
     """Every row of ``docs`` with its ``text`` less repeated passages, and ``removed_chunks``, the number of lines removed.
 
+    A passage is two or more lines in a row, or one of ``passage_chars``
+    characters, with at least ``passage_words`` words.  Every repeated passage of
+    three lines or more, or of ``passage_chars`` characters, is found; a shorter
+    one only where it has a boundary.
+
     ``docs`` needs unique ``doc_id`` and ``text``.  Of each line removed, an
     earlier copy stays.  Null and empty texts stay as they are, and so does a
     text without a repeated passage; a text made of repeats only becomes empty.
     An existing column ``removed_chunks`` is replaced.
     """
-    lists = (repeated_lines(docs, passage_chars).groupBy("doc_id")
-             .agg(F.collect_set("line").alias("gone")).select(F.col("doc_id").alias("of"), "gone"))
-    kept = _let(line_chunks(F.col("row.text")), lambda lines: F.transform(
-        F.array_except(F.sequence(F.lit(1), F.size(lines)), F.col("gone")), lambda i: F.get(lines, i - 1)))
+    matches = first_occurrences(docs, passage_chars).withColumn("copy", F.pmod(F.xxhash64("doc_id"), F.lit(TEXT_COPIES)).cast("int"))
+    wanted = matches.select("other", "copy").distinct()
+    texts = wanted.join(docs.select(F.col("doc_id").alias("other"), F.col("text").alias("other_text")), "other")
+    against = (matches.join(texts, ["other", "copy"]).groupBy(F.col("doc_id").alias("of"))
+               .agg(F.collect_list(F.struct("shift", "other_text")).alias("against")))
+
     columns = [c for c in docs.columns if c != "removed_chunks"]
-    text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n"))
-    return (docs.select(F.struct(*columns).alias("row")).join(lists, F.col("row.doc_id") == F.col("of"), "left")
-            .select(*[text.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in columns],
-                    F.coalesce(F.size("gone"), F.lit(0)).alias("removed_chunks")))
+    rows = docs.select(F.struct(*columns).alias("row")).join(against, F.col("row.doc_id") == F.col("of"), "left")
+    gone = F.array_distinct(F.flatten(F.transform("against", lambda x: repeated_runs(
+        F.col("row.text"), x["other_text"], x["shift"], passage_chars, passage_words))))
+    # The one-element explode keeps the comparison from running once for each use.
+    found = rows.select("row", F.explode(F.array(F.coalesce(gone, F.array().cast("array<int>")))).alias("gone"))
+    kept = _let(F.split(F.col("row.text"), "\n"), lambda lines: F.transform(
+        F.array_except(F.sequence(F.lit(1), F.size(lines)), F.col("gone")), lambda i: F.get(lines, i - 1)))
+    text = F.when(F.size("gone") == 0, F.col("row.text")).otherwise(F.array_join(kept, "\n"))
+    return found.select(*[text.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in columns], F.size("gone").alias("removed_chunks"))

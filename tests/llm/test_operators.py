@@ -89,17 +89,40 @@ def test_repeated_passages_of_short_lines_go_whole(spark):
             before, after = ("\n".join(prose(rng, 12) for _ in range(rng.randint(1, 4))) for _ in range(2))
             texts.append(f"{before}\n{passage}\n{after}")
             left.append(f"{before}\n{after}" if copy else texts[-1])
-    texts += ["x y\nx y\nx y\nx y", "a b\n\nc d\n", "e\na b\n\nc d"]
-    left += ["x y\nx y", "a b\n\nc d\n", "e"]
+    line = "one two three four five six"
+    texts += [f"{line}\n{line}\n{line}\n{line}", f"{line} a\n\n{line} b\n{line} c\n", f"e\n{line} a\n\n{line} b\n{line} c"]
+    pair = "\n".join(prose(rng, 26) for _ in range(2))
+    texts += [f"{prose(rng, 9)}\n{pair}\n{prose(rng, 9)}", f"f\n{pair}\ng"]
+    left += [line, texts[-4], "e", texts[-2], "f\ng"]
+    # Short exchanges are no passages, and equal ends of different lines do not match.
+    texts += ["Yes.\nNo.\nPerhaps.", "Well?\nYes.\nNo.\nPerhaps.", "x" * 100_000 + " a b c d e f g h i j", "x" * 100_000 + " a b c d e f g h i k"]
+    left += texts[-4:]
     got = {r.doc_id: r.text for r in line_dedup.drop_repeated_passages(docs(spark, texts)).collect()}
     assert got == dict(enumerate(left))
 
 
-def test_line_chunks_join_to_the_text(spark):
+def test_removed_lines_stand_earlier_and_no_long_passage_stays(spark):
     rng = random.Random(7)
-    texts = ["\n".join(rng.choice(["", "a", "b c", "d" * 250]) for _ in range(rng.randint(1, 30))) for _ in range(40)]
-    rows = docs(spark, texts).select("text", line_dedup.line_chunks(F.col("text")).alias("chunks")).collect()
-    assert all("\n".join(r.chunks) == r.text for r in rows)
+    lines = [prose(rng, 6) for _ in range(12)] + ["", "Yes."]
+    texts = ["\n".join(rng.choice(lines) if rng.random() < 0.7 else prose(rng, 6) for _ in range(rng.randint(1, 25))) for _ in range(60)]
+    frame = spark.createDataFrame([(i, t, 3, "x") for i, t in enumerate(texts)], "doc_id long, text string, removed_chunks int, `of` string")
+    got = {r.doc_id: r for r in line_dedup.drop_repeated_passages(frame).collect()}
+    earlier, runs = set(), set()
+    for i, text in enumerate(texts):
+        before, after = text.split("\n"), got[i].text.split("\n")
+        after = after if got[i].removed_chunks < len(before) else []
+        assert got[i]["of"] == "x" and len(before) - got[i].removed_chunks == len(after)
+        at, gone = 0, []
+        for k, line in enumerate(before):  # what is left is the text less some lines
+            if at < len(after) and after[at] == line and len(before) - k >= len(after) - at:
+                at += 1
+            else:
+                gone.append(line)
+        assert at == len(after) and all(x in earlier or before.count(x) > 1 for x in gone)
+        if i and not got[i].removed_chunks:
+            assert not any(tuple(before[k:k + 3]) in runs for k in range(len(before) - 2))
+        earlier |= set(before)
+        runs |= {tuple(before[k:k + 3]) for k in range(len(before) - 2) if sum(len(x.split()) for x in before[k:k + 3]) >= 10 and all(before[k:k + 3])}
 
 
 def test_mix_comes_near_its_targets(spark, empty):
