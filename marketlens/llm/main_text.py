@@ -71,10 +71,11 @@ LABELLED_BLOCKS = """
 #: Words and link density of what may stand beside a block: nothing, a link, a short text, a paragraph.
 NEIGHBOURS = ((0, 0.0), (2, 1.0), (9, 0.0), (60, 0.0))
 
+# A quote opens a value only right after an equals sign.
 _PIECES = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|template|noscript|title|svg|iframe|select|textarea)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<rest>(?:[^<>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)"
+    r"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<rest>(?:[^>=]++|=\s*+(?:\"[^\"]*\"|'[^']*')?)*+)(?:>|\Z)"
     r"|<[!?/][^>]*(?:>|\Z)", re.IGNORECASE | re.DOTALL)
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
 

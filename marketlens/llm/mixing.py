@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 #: Each source's documents fall into this many equal parts by seeded hash, so
 #: that only one part of a source ever needs sorting.
 SAMPLE_PARTS = 4096
+#: Sources whose plan every worker may hold, and copies of the plan of each beyond that.
+BROADCAST_SOURCES = 100_000
+PLAN_COPIES = 16
 
 
 def mixing_plan(sized: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_epochs: int = 3,
@@ -58,7 +61,13 @@ def mix_sources(docs: DataFrame, size: Column, weights: tuple[float, ...] = (5,
     sized = row.select("row.doc_id", "row.source", "size").checkpoint()
     plan = mixing_plan(sized, weights, max_epochs, seed).withColumnRenamed("source", "planned")
     taken = copies(F.col("last"), F.col("whole"), F.col("row.doc_id"), seed)
-    return (row.join(plan, F.col("row.source").eqNullSafe(F.col("planned")))
+    if sized.select("source").distinct().count() <= BROADCAST_SOURCES:
+        plan, part = F.broadcast(plan), F.lit(True)
+    else:
+        # A source may hold a large share of the rows; they are dealt over copies of its plan.
+        plan = plan.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(PLAN_COPIES - 1))))
+        part = F.pmod(F.xxhash64("row.doc_id"), F.lit(PLAN_COPIES)) == F.col("copy")
+    return (row.join(plan, F.col("row.source").eqNullSafe(F.col("planned")) & part)
             .select("row.*", "size", "source_size", "target", taken.alias("copies")))
 
 

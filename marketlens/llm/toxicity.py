@@ -23,9 +23,7 @@ from marketlens.llm.text import seeded_sample
 
 #: Labelled documents of each class in the index, at most.
 EXAMPLES_PER_CLASS = 3000
-#: Terms that the vectors are made of, at most: those that tell the classes apart best.
-TERMS = 4096
-#: Standard errors by which a term's share must differ between the classes.
+#: Standard errors by which a term's share must differ between the classes to be part of the vectors.
 TERM_Z = 5.0
 NEIGHBOURS = 10
 #: Score from which a text counts as toxic.
@@ -144,7 +142,7 @@ def learn_examples(docs: DataFrame, labels: DataFrame, per_class: int = EXAMPLES
     z = F.abs(gap) / F.sqrt(share * (1 - share) * (1 / n_toxic + 1 / (n - n_toxic)))
     terms = (counted.select("toxic", F.explode(F.map_keys("counts")).alias("term"))
              .groupBy("term").agg(F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("n_toxic"))
-             .where((share < 1) & (z >= TERM_Z)).orderBy(z.desc(), "term").limit(TERMS).collect())
+             .where((share < 1) & (z >= TERM_Z)).orderBy("term").collect())
     idf = {r["term"]: float(np.log((1 + n) / r["n"])) for r in terms}
 
     def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

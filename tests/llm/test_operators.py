@@ -125,7 +125,9 @@ def test_removed_lines_stand_earlier_and_no_long_passage_stays(spark):
         runs |= {tuple(before[k:k + 3]) for k in range(len(before) - 2) if sum(len(x.split()) for x in before[k:k + 3]) >= 10 and all(before[k:k + 3])}
 
 
-def test_mix_comes_near_its_targets(spark, empty):
+@pytest.mark.parametrize("broadcast", [0, 100])
+def test_mix_comes_near_its_targets(spark, empty, monkeypatch, broadcast):
+    monkeypatch.setattr(mixing, "BROADCAST_SOURCES", broadcast)
     rng = random.Random(8)
     rows = [(i, " ".join(["w"] * rng.randint(0, 40)), rng.choice(["a", "a", "a", "b", "c", None]), "x") for i in range(3000)]
     df = spark.createDataFrame(rows, SCHEMA)
@@ -261,6 +263,11 @@ def test_vector_search_equals_brute_force(spark):
     assert len(got) == 30 and vector_search.nearest(vectors.limit(0), F.lit(True)).count() == 0
 
 
+def test_quotes_inside_tags_end_with_the_tag():
+    page = "<article><p title=John's>one two</p><p title='a>b' class=x>three</p><img alt=\"it's > that\"><p data-x=\"open>four</p></article>"
+    assert [b[0] for b in main_text.text_blocks(page)] == ["one two", "three", "four"]
+
+
 def test_main_text_leaves_the_page_furniture(spark):
     long = "word " * 40
     page = (f"<body><nav><a href=/>Home</a></nav><div class='cookie-notice'>{long}</div><article><h1>A &amp; B</h1><p>Short.<p>{long}"
