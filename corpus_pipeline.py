@@ -20,6 +20,16 @@ from marketlens.llm.toxicity import TOXIC_SCORE, learn_examples, toxicity
 from marketlens.session import run_folder
 
 
+def _set_apart(docs: DataFrame, *used: str) -> DataFrame:
+    """``docs`` with all columns but the ``used`` ones in one struct, where no operator's own columns can clash with them."""
+    return docs.select(*used, F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in docs.columns if c not in used]).alias("other columns"))
+
+
+def _restored(result: DataFrame, docs: DataFrame, *used: str) -> DataFrame:
+    """The columns of ``docs`` again."""
+    return result.select(*[F.col(c) if c in used else F.col(f"`other columns`.`{c}`") for c in docs.columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that score as toxic against the labelled examples in ``labels``."""
     labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet")
@@ -29,7 +39,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Remove passages that stand in an earlier document; every document stays, if only with an empty text."""
-    cleaned = drop_repeated_passages(docs).select(docs.columns)
+    used = ("doc_id", "text")
+    cleaned = _restored(drop_repeated_passages(_set_apart(docs, *used)), docs, *used)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 
@@ -41,9 +52,10 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that each source has its share of the words."""
-    mixed = mix_sources(docs, word_count(F.col("text")))
+    used = ("doc_id", "text", "source")
+    mixed = mix_sources(_set_apart(docs, *used), word_count(F.col("text")))
     taken = mixed.where("copies > 0").withColumn("copies", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
-    return taken.select(docs.columns)
+    return _restored(taken, docs, *used)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
