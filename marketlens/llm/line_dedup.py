@@ -75,7 +75,7 @@ def repeated_runs(text: Column, other: Column, shift: Column, passage_chars: int
 def first_occurrences(docs: DataFrame, passage_chars: int = PASSAGE_CHARS) -> DataFrame:
     """``doc_id, other, shift``: texts that share lines at a boundary with an earlier place, ``shift`` lines above, in ``other``."""
     keys = (docs.where(F.col("text") != "").select("doc_id", F.explode(boundaries(F.col("text"), passage_chars)).alias("x"))
-            .select("x.digest", "doc_id", "x.start").checkpoint())
+            .select("x.digest", "doc_id", "x.start"))
     place = F.struct("doc_id", "start")
     repeated = keys.groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first")).where("n > 1").drop("n")
     return (keys.join(repeated, "digest").where(place > F.col("first"))
