@@ -9,6 +9,7 @@ takes ``(spark, folder)`` and returns a lazy DataFrame over the whole tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.functions import dates as D
 from marketlens.functions.codecs import encode_activity_value
@@ -16,7 +17,9 @@ from marketlens.operators import activity as ACT
 from marketlens.operators import catalog as CAT
 from marketlens.operators import categories as CGR
 from marketlens.operators import customers as CUS
+from marketlens.operators import life_cycles as LIFE
 from marketlens.operators import locations as LOC
+from marketlens.operators import price_range as RANGE
 from marketlens.operators import pricing as PR
 from marketlens.operators import quality as QA
 from marketlens.operators import recent as REC
@@ -110,6 +113,17 @@ def bought_together(spark: SparkSession, folder: str) -> DataFrame:
     return CUS.bought_together(purchases(spark, folder))
 
 
+def order_life_cycles(spark: SparkSession, folder: str) -> DataFrame:
+    return LIFE.order_life_cycles(purchases(spark, folder))
+
+
+def price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly price quantiles, from daily summaries stored first."""
+    stored = run_folder(spark, "daily-prices")
+    RANGE.daily_price_summaries(purchases(spark, folder)).write.parquet(stored)
+    return RANGE.price_quantiles(spark.read.parquet(stored), F.trunc("day", "month"))
+
+
 # --- recent sales ------------------------------------------------------------------
 
 def last_selling_day(spark: SparkSession, folder: str) -> DataFrame:
