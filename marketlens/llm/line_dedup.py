@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.text import WHITE_SPACE, word_count
+from marketlens.session import run_folder
 
 #: Characters from which a single line counts as a passage.
 PASSAGE_CHARS = 200
@@ -75,7 +76,7 @@ def repeated_runs(text: Column, other: Column, shift: Column, passage_chars: int
 def first_occurrences(docs: DataFrame, passage_chars: int = PASSAGE_CHARS) -> DataFrame:
     """``doc_id, other, shift``: texts that share lines at a boundary with an earlier place, ``shift`` lines above, in ``other``."""
     keys = (docs.where(F.col("text") != "").select("doc_id", F.explode(boundaries(F.col("text"), passage_chars)).alias("x"))
-            .select("x.digest", "doc_id", "x.start"))
+            .select("x.digest", "doc_id", "x.start").checkpoint())
     place = F.struct("doc_id", "start")
     repeated = keys.groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first")).where("n > 1").drop("n")
     return (keys.join(repeated, "digest").where(place > F.col("first"))
@@ -95,7 +96,10 @@ def drop_repeated_passages(docs: DataFrame, passage_chars: int = PASSAGE_CHARS,
     text without a repeated passage; a text made of repeats only becomes empty.
     An existing column ``removed_chunks`` is replaced.
     """
-    matches = first_occurrences(docs, passage_chars).withColumn("copy", F.pmod(F.xxhash64("doc_id"), F.lit(TEXT_COPIES)).cast("int"))
+    # Stored, so that Spark knows their size: while the first texts' ids are few, it need not shuffle all texts to find them.
+    path = run_folder(docs.sparkSession, "passages")
+    first_occurrences(docs, passage_chars).write.parquet(path)
+    matches = docs.sparkSession.read.parquet(path).withColumn("copy", F.pmod(F.xxhash64("doc_id"), F.lit(TEXT_COPIES)).cast("int"))
     wanted = matches.select("other", "copy").distinct()
     texts = wanted.join(docs.select(F.col("doc_id").alias("other"), F.col("text").alias("other_text")), "other")
     against = (matches.join(texts, ["other", "copy"]).groupBy(F.col("doc_id").alias("of"))
