@@ -25,6 +25,8 @@ PASSAGE_CHARS = 200
 PASSAGE_WORDS = 10
 #: Copies of each first text that its many repeats are dealt over.
 TEXT_COPIES = 4
+#: Ids of first texts that every worker may hold; beyond that all texts are shuffled to find them.
+BROADCAST_TEXTS = 1_000_000
 
 
 def _let(value: Column, body) -> Column:
@@ -96,11 +98,12 @@ def drop_repeated_passages(docs: DataFrame, passage_chars: int = PASSAGE_CHARS,
     text without a repeated passage; a text made of repeats only becomes empty.
     An existing column ``removed_chunks`` is replaced.
     """
-    # Stored, so that Spark knows their size: while the first texts' ids are few, it need not shuffle all texts to find them.
     path = run_folder(docs.sparkSession, "passages")
     first_occurrences(docs, passage_chars).write.parquet(path)
     matches = docs.sparkSession.read.parquet(path).withColumn("copy", F.pmod(F.xxhash64("doc_id"), F.lit(TEXT_COPIES)).cast("int"))
     wanted = matches.select("other", "copy").distinct()
+    if wanted.count() <= BROADCAST_TEXTS:
+        wanted = F.broadcast(wanted)  # then the first texts are found without shuffling all texts
     texts = wanted.join(docs.select(F.col("doc_id").alias("other"), F.col("text").alias("other_text")), "other")
     against = (matches.join(texts, ["other", "copy"]).groupBy(F.col("doc_id").alias("of"))
                .agg(F.collect_list(F.struct("shift", "other_text")).alias("against")))
