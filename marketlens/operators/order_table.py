@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.dates import event_time_millis, sql_event_millis
 from marketlens.schemas import ORDER_COLUMNS, ORDER_SCHEMA
-from marketlens.sources.files import folder_names
+from marketlens.sources.files import complete_versions, folder_names
 
 #: Buckets of a new table.  Choose them so that one holds about a gigabyte.
 BUCKETS = 64
@@ -40,14 +40,6 @@ def latest_states(orders: DataFrame) -> DataFrame:
     return latest.select(*[F.col(c) if c == "order_id" else F.col(f"state.{c}").alias(c) for c in ORDER_COLUMNS])
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    """Numbers of the complete versions, oldest first."""
-    if "versions" not in folder_names(spark, path):
-        return []
-    numbers = sorted(int(name) for name in folder_names(spark, f"{path}/versions") if name.isdigit())
-    return [n for n in numbers if "_SUCCESS" in folder_names(spark, f"{path}/versions/{n}")]
-
-
 def _layout(spark: SparkSession, path: str, version: int) -> dict[int, str]:
     """The folder of each bucket in a version; a table has a fixed number of buckets."""
     return {r["bucket"]: r["folder"] for r in spark.read.parquet(f"{path}/versions/{version}").collect()}
@@ -71,7 +63,7 @@ def load_orders(orders: DataFrame, path: str) -> int:
     Fails, and leaves the table as it was, if another load ends first.
     """
     spark = orders.sparkSession
-    version = _versions(spark, path)[-1]
+    version = complete_versions(spark, path)[-1]
     layout = _layout(spark, path, version)
     bucket = F.pmod(F.xxhash64("order_id"), F.lit(len(layout))).cast("int")
 
@@ -93,13 +85,13 @@ def load_orders(orders: DataFrame, path: str) -> int:
 
 def read_order_table(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
     """The table's rows, one per order, in its last or a given ``version``."""
-    number = _versions(spark, path)[-1] if version is None else version
+    number = complete_versions(spark, path)[-1] if version is None else version
     return _rows(spark, path, sorted(f for f in _layout(spark, path, number).values() if f))
 
 
 def unused_loads(spark: SparkSession, path: str, keep_versions: int = 2) -> list[str]:
     """Folders of loads that none of the last ``keep_versions`` versions reads, for clearing old files."""
-    kept = {f.split("/")[1] for v in _versions(spark, path)[-keep_versions:] for f in _layout(spark, path, v).values() if f}
+    kept = {f.split("/")[1] for v in complete_versions(spark, path)[-keep_versions:] for f in _layout(spark, path, v).values() if f}
     names = folder_names(spark, f"{path}/loads") if "loads" in folder_names(spark, path) else []
     return sorted(f"{path}/loads/{name}" for name in names if name not in kept)
 

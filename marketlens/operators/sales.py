@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.dates import event_time_millis, order_day, sql_day, sql_event_millis
@@ -36,11 +36,12 @@ def product_sales_partials(
     orders: DataFrame,
     sales: Sequence[str] = DEFAULT_SALES,
     reversals: Sequence[str] = DEFAULT_REVERSALS,
+    keys: Sequence[str] = ("product_id",),
 ) -> DataFrame:
-    """Per order ``product_id``: gross and net counts and price sums, one pass."""
+    """Per order ``product_id``, or other ``keys``: gross and net counts and price sums, one pass."""
     sign = sale_sign("status", sales, reversals)
     counted = F.col("order_id").isNotNull()
-    return orders.groupBy("product_id").agg(
+    return orders.groupBy(*keys).agg(
         F.count("order_id").alias("gross_n"),
         price_sum("price").alias("gross_price"),
         F.sum(F.when(counted, sign)).alias("net_n"),
@@ -48,6 +49,17 @@ def product_sales_partials(
     )
 
 
+def total_amounts() -> list[Column]:
+    """The four totals of a product from its partial sums and its ``listings``."""
+    k = F.col("listings")
+    return [
+        F.coalesce(k * F.col("net_n"), F.lit(0)).cast("long").alias("net_sales_amount"),
+        to_amount(F.coalesce(times(k, "net_price"), F.lit(0))).alias("net_sales_price"),
+        F.coalesce(k * F.col("gross_n"), F.lit(0)).cast("long").alias("gross_sales_amount"),
+        to_amount(times(k, "gross_price")).alias("gross_sales_price"),
+    ]
+
+
 def sales_totals(
     orders: DataFrame,
     products: DataFrame,
@@ -61,15 +73,8 @@ def sales_totals(
     listed several times counts its orders once.
     """
     partials = product_sales_partials(orders, sales, reversals)
-    k = F.col("listings")
     joined = catalog_listings(products, dedup_catalog).join(partials, "product_id", "left")
-    return joined.select(
-        "product_id",
-        F.coalesce(k * F.col("net_n"), F.lit(0)).cast("long").alias("net_sales_amount"),
-        to_amount(F.coalesce(times(k, "net_price"), F.lit(0))).alias("net_sales_price"),
-        F.coalesce(k * F.col("gross_n"), F.lit(0)).cast("long").alias("gross_sales_amount"),
-        to_amount(times(k, "gross_price")).alias("gross_sales_price"),
-    )
+    return joined.select("product_id", *total_amounts())
 
 
 def gross_sales(orders: DataFrame, products: DataFrame) -> DataFrame:

@@ -1,21 +1,62 @@
 """The product report: one row per catalog product and top-selling location.
 
-Three independent aggregations over the orders (sales totals, recent average,
-top locations), each reading only its own columns, are left-joined on
-``product_id``.  All three are per-product tables, so the joins are small.
-Tied top locations give one row each, so summing the report double-counts.
+One pass counts the orders per product, location and recent day.  Totals, recent
+average and top locations all follow from these counts, which ``stored_report``
+also keeps between loads.  A second, narrow pass before it finds the latest
+selling day.  Tied top locations give one row each, so summing the report
+double-counts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from marketlens.functions.dates import sql_day
-from marketlens.operators.locations import top_selling_location
-from marketlens.operators.recent import DEFAULT_LOOKBACK_DAYS, avg_daily_sales
-from marketlens.operators.sales import sales_totals
+from marketlens.functions.dates import order_day, sql_day
+from marketlens.operators.catalog import catalog_listings
+from marketlens.operators.recent import DEFAULT_LOOKBACK_DAYS, lookback_cutoff
+from marketlens.operators.sales import product_sales_partials, total_amounts
 from marketlens.schemas import REPORT_COLUMNS
 
+SUMS = ("gross_n", "gross_price", "net_n", "net_price")
+
+
+def order_counts(orders: DataFrame, zone: str = "UTC", cutoff: Column | None = None) -> DataFrame:
+    """Counts and price sums per product, location and order ``day``.
+
+    Days before ``cutoff`` count together, under a null day, as do unreadable ones.
+    """
+    day = order_day("order_date", zone)
+    dated = orders.where(F.col("product_id").isNotNull()).withColumn("day", day)
+    if cutoff is not None:
+        dated = dated.withColumn("day", F.when(F.col("day") >= cutoff, F.col("day")))
+    return product_sales_partials(dated, keys=("product_id", "location", "day"))
+
+
+def product_lines(counts: DataFrame) -> DataFrame:
+    """Per product and top-selling location: the product's sums, and ``days``, its order rows on each recent day."""
+    parts = counts.groupingSets([["product_id", "location"], ["product_id", "day"]], "product_id", "location", "day").agg(
+        (F.grouping("day") == 1).alias("is_place"), *[F.sum(c).alias(c) for c in SUMS])
+    product = Window.partitionBy("product_id")
+    place = F.col("is_place")
+    on_day = F.when(~place & F.col("day").isNotNull(), F.struct("day", F.col("gross_n").alias("n")))
+    ranked = parts.select(
+        "product_id", "location", "is_place", F.col("gross_n").alias("n"),
+        F.max(F.when(place, F.col("gross_n"))).over(product).alias("most"),
+        F.collect_list(on_day).over(product).alias("days"),
+        *[F.sum(F.when(place, F.col(c))).over(product).alias(c) for c in SUMS])
+    return ranked.where(place & (F.col("n") == F.col("most"))).select("product_id", F.col("location").alias("top_selling_location"), "days", *SUMS)
+
+
+def report_rows(listings: DataFrame, lines: DataFrame, cutoff: Column | None = None) -> DataFrame:
+    """The report over ``catalog_listings`` and ``product_lines``; only days from ``cutoff`` on enter the average."""
+    days = F.col("days") if cutoff is None else F.filter("days", lambda d: d["day"] >= cutoff)
+    orders = F.aggregate(days, F.lit(0).cast("long"), lambda total, d: total + d["n"])
+    average = F.when(F.size(days) > 0, (orders * F.col("listings")).cast("double") / F.size(days))
+    return listings.join(lines, "product_id", "left").select(
+        "product_id", *total_amounts(), average.alias("avarage_sales_amount_of_last_5_selling_days"), "top_selling_location"
+    ).select(*REPORT_COLUMNS)
+
 
 def product_report(
     orders: DataFrame,
@@ -28,10 +69,8 @@ def product_report(
     top-selling location per catalog product (ties kept).  With
     ``dedup_catalog`` each id joins the orders once however often it is
     listed."""
-    totals = sales_totals(orders, products, dedup_catalog=dedup_catalog)
-    recent = avg_daily_sales(orders, products, lookback_days, zone, dedup_catalog)
-    top = top_selling_location(orders, products, dedup_catalog)
-    return totals.join(recent, "product_id", "left").join(top, "product_id", "left").select(*REPORT_COLUMNS)
+    cutoff = lookback_cutoff(orders, products, lookback_days, zone).select("cutoff_day").scalar()
+    return report_rows(catalog_listings(products, dedup_catalog), product_lines(order_counts(orders, zone, cutoff)))
 
 
 def _report_sql(catalog_source: str) -> str:

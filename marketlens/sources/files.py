@@ -66,3 +66,11 @@ def folder_names(spark: SparkSession, path: str) -> list[str]:
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     store = folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
     return [status.getPath().getName() for status in store.listStatus(folder)]
+
+
+def complete_versions(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the completely written versions of the stored table at ``path``, oldest first."""
+    if "versions" not in folder_names(spark, path):
+        return []
+    numbers = sorted(int(name) for name in folder_names(spark, f"{path}/versions") if name.isdigit())
+    return [n for n in numbers if "_SUCCESS" in folder_names(spark, f"{path}/versions/{n}")]
