@@ -8,6 +8,8 @@ takes ``(spark, folder)`` and returns a lazy DataFrame over the whole tables.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,13 +18,16 @@ from marketlens.functions.codecs import encode_activity_value
 from marketlens.operators import activity as ACT
 from marketlens.operators import catalog as CAT
 from marketlens.operators import categories as CGR
+from marketlens.operators import cleaning as CLEAN
 from marketlens.operators import customers as CUS
+from marketlens.operators import forecast as AHEAD
 from marketlens.operators import life_cycles as LIFE
 from marketlens.operators import locations as LOC
 from marketlens.operators import price_range as RANGE
 from marketlens.operators import pricing as PR
 from marketlens.operators import quality as QA
 from marketlens.operators import recent as REC
+from marketlens.operators import recommend as RECOMMEND
 from marketlens.operators import sales as SAL
 from marketlens.operators import reconcile as RC
 from marketlens.plans import report as REP
@@ -113,6 +118,25 @@ def bought_together(spark: SparkSession, folder: str) -> DataFrame:
     return CUS.bought_together(purchases(spark, folder))
 
 
+def recommend_products(spark: SparkSession, folder: str) -> DataFrame:
+    return RECOMMEND.recommend_products(purchases(spark, folder))
+
+
+def clean_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean order table, written beside a quarantine of the unusable rows."""
+    target = run_folder(spark, "clean-orders")
+    return CLEAN.write_clean_orders(*_both(spark, folder), f"{target}/orders", f"{target}/quarantine")
+
+
+def forecast_product_demand(spark: SparkSession, folder: str, first_day: date = date(2024, 12, 3), days: int = 28) -> DataFrame:
+    """The stored forecast; its error on days whose sales are known is written beside it."""
+    target, orders = run_folder(spark, "demand-forecast"), purchases(spark, folder)
+    AHEAD.forecast_product_demand(orders, first_day, days).write.parquet(f"{target}/forecast")
+    forecast = spark.read.parquet(f"{target}/forecast")
+    AHEAD.forecast_errors(forecast, orders).write.json(f"{target}/errors")
+    return forecast
+
+
 def order_life_cycles(spark: SparkSession, folder: str) -> DataFrame:
     return LIFE.order_life_cycles(purchases(spark, folder))
 
