@@ -32,6 +32,13 @@ def test_pairs_of_large_baskets(spark, monkeypatch):
         assert r.lift == pytest.approx(r.customers / alone[a] / (alone[b] / 42))
 
 
+def test_pairs_are_counted_where_they_are_formed(spark):
+    rows = [dict(customer_id=c, product_id=p, status="Created") for c in "ab" for p in "pqr"]
+    plan = CUS.bought_together(orders_df(spark, rows))._jdf.queryExecution().executedPlan().toString()
+    counted = plan[plan.index("HashAggregate(keys=[block"):]
+    assert "Exchange" not in counted[:counted.index("Generate")]
+
+
 def test_one_customer_with_many_orders(spark):
     rows = [dict(customer_id="big", status="Created", order_date=f"2024-{1 + i % 12:02}-15T00:00:00Z", price=0.1) for i in range(6000)]
     rows += [dict(customer_id="new", status="Created", order_date="2024-01-31T22:00:00+01:00", price=None),
