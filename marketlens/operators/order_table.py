@@ -23,21 +23,24 @@ from marketlens.sources.files import complete_versions, folder_names
 
 #: Buckets of a new table.  Choose them so that one holds about a gigabyte.
 BUCKETS = 64
+#: Slices of a bucket that a load merges apart from each other, and so the most files that it writes for one.
+SLICES = 32
 #: The columns that decide between rows of the same time, in this order.
 _TIES = ("status", "customer_id", "location", "seller_id", "order_date", "price", "product_id")
 
 
-def latest_states(orders: DataFrame) -> DataFrame:
+def latest_states(orders: DataFrame, *dealt_by: str) -> DataFrame:
     """One row per non-null ``order_id``: the one with the greatest time.
 
     Rows without a readable ``order_date`` come before all others.  Of rows
     with equal times the greatest by ``status``, ``customer_id``, ``location``,
     ``seller_id``, ``order_date``, ``price`` and ``product_id`` counts, nulls
-    lowest.  Each task first reduces its own rows to one per order.
+    lowest.  ``dealt_by`` names columns that follow from ``order_id`` and by
+    which the rows are partitioned already: they stay, and no row moves again.
     """
     state = F.struct(event_time_millis("order_date").alias("at"), *_TIES)
-    latest = orders.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.max(state).alias("state"))
-    return latest.select(*[F.col(c) if c == "order_id" else F.col(f"state.{c}").alias(c) for c in ORDER_COLUMNS])
+    latest = orders.where(F.col("order_id").isNotNull()).groupBy(*dealt_by, "order_id").agg(F.max(state).alias("state"))
+    return latest.select(*dealt_by, *[F.col(c) if c == "order_id" else F.col(f"state.{c}").alias(c) for c in ORDER_COLUMNS])
 
 
 def _layout(spark: SparkSession, path: str, version: int) -> dict[int, str]:
@@ -60,22 +63,24 @@ def create_order_table(spark: SparkSession, path: str, buckets: int = BUCKETS) -
 def load_orders(orders: DataFrame, path: str) -> int:
     """Bring the table at ``path`` up to date with newly landed order rows; returns its new version.
 
-    Fails, and leaves the table as it was, if another load ends first.
+    Fails, and leaves the table as it was, if another load ends first, or if
+    ``orders``, which are read twice, have other buckets the second time.
     """
     spark = orders.sparkSession
     version = complete_versions(spark, path)[-1]
     layout = _layout(spark, path, version)
-    bucket = F.pmod(F.xxhash64("order_id"), F.lit(len(layout))).cast("int")
-
-    arrived = latest_states(orders).withColumn("bucket", bucket)
+    slices = F.pmod(F.xxhash64("order_id"), F.lit(len(layout) * SLICES)).cast("int")
+    bucket = F.pmod("slice", F.lit(len(layout))).alias("bucket")
+
+    arrived = orders.where(F.col("order_id").isNotNull()).select(*ORDER_COLUMNS)
+    touched = {r["bucket"] for r in arrived.select(slices.alias("slice")).select(bucket).distinct().collect()}
+    held = _rows(spark, path, [layout[b] for b in sorted(touched) if layout[b]])
+    # One shuffle serves both the merge and the files: a slice lies in one bucket.
+    rows = held.unionByName(arrived).withColumn("slice", slices).repartition("slice")
     folder = f"loads/{uuid.uuid4().hex}"
-    # Written once: the merge below reads these rows twice.
-    arrived.write.parquet(f"{path}/{folder}/arrived")
-    arrived = spark.read.parquet(f"{path}/{folder}/arrived")
-    touched = [r["bucket"] for r in arrived.select("bucket").distinct().collect()]
-    held = _rows(spark, path, [layout[b] for b in touched if layout[b]])
-    merged = latest_states(held.unionByName(arrived.select(*ORDER_COLUMNS))).withColumn("bucket", bucket)
-    merged.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{path}/{folder}/merged")
+    latest_states(rows, "slice").select(*ORDER_COLUMNS, bucket).write.partitionBy("bucket").parquet(f"{path}/{folder}/merged")
+    if {f"bucket={b}" for b in touched} != {n for n in folder_names(spark, f"{path}/{folder}/merged") if n.startswith("bucket=")}:
+        raise RuntimeError("The order rows changed while they were loaded; load them again.")
 
     layout |= {b: f"{folder}/merged/bucket={b}" for b in touched}
     listed = spark.createDataFrame(sorted(layout.items()), "bucket int, folder string")

@@ -72,6 +72,13 @@ def test_a_load_rewrites_only_its_buckets(spark, scratch):
     assert len(OT.unused_loads(spark, scratch, keep_versions=1)) == 1
 
 
+def test_a_load_writes_each_order_once(spark, scratch):
+    OT.create_order_table(spark, scratch, buckets=2)
+    OT.load_orders(orders_df(spark, made_up_rows(60, 5)), scratch)
+    (load,) = os.listdir(f"{scratch}/loads")
+    assert spark.read.option("recursiveFileLookup", "true").parquet(f"{scratch}/loads/{load}").count() == len(held(spark, scratch))
+
+
 def test_a_failed_load_changes_nothing(spark, scratch):
     rows = made_up_rows(60, 4)
     OT.create_order_table(spark, scratch, buckets=2)
