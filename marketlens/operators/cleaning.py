@@ -58,7 +58,9 @@ def clean_orders(orders: DataFrame, products: DataFrame) -> DataFrame:
     A product id that the catalog lacks is replaced if exactly one catalog id
     differs from it only in case or white space around it.  Spellings are
     counted over all rows, unusable and repeated ones included.  Only the texts that
-    change are joined to the orders, so these joins stay small.
+    change are joined to the orders, so these joins stay small.  Equal rows are
+    brought together before they are compared: a task that compared its part of
+    the input first would hold nearly all of it in memory.
     """
     clean = orders.select(*ORDER_COLUMNS).withColumn("order_date", event_time("order_date")).withColumnRenamed("order_date", "order_time")
     clean = clean.where(F.col("order_id").isNotNull() & F.col("order_time").isNotNull())
@@ -66,7 +68,7 @@ def clean_orders(orders: DataFrame, products: DataFrame) -> DataFrame:
         F.min("catalog_productid").alias("spelling"), F.count(F.lit(1)).alias("ids")).where(F.col("ids") == 1).drop("ids")
     for column, changes in (("location", respelled(orders, "location")), ("status", respelled(orders, "status")), ("product_id", near)):
         clean = clean.join(changes, column, "left").withColumn(column, F.coalesce("spelling", column)).drop("spelling")
-    return clean.select(*CLEAN_COLUMNS).distinct()
+    return clean.select(*CLEAN_COLUMNS).repartition("order_id", "order_time", "product_id").distinct()
 
 
 def write_clean_orders(orders: DataFrame, products: DataFrame, path: str, quarantine_path: str) -> DataFrame:

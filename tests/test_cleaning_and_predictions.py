@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 
@@ -37,6 +38,13 @@ def test_spellings_ids_and_unusable_rows(spark, scratch):
                                              ("N/A", "IZMIR", CLEAN.BAD_DATE), (None, "IZMIR", CLEAN.BAD_DATE)], key=str)
 
 
+def test_no_task_holds_its_input_to_find_equal_rows(spark):
+    plan = CLEAN.clean_orders(orders_df(spark, []), products_df(spark, []))._jdf.queryExecution().executedPlan().toString()
+    compared, moved = plan.split("Exchange", 1)
+    whole_rows = r"HashAggregate\(keys=\[[^\n]*order_time#"
+    assert re.search(whole_rows, compared) and not re.search(whole_rows, moved)
+
+
 def test_clean_orders_of_nothing(spark):
     assert CLEAN.clean_orders(orders_df(spark, []), products_df(spark, [])).count() == 0
 
