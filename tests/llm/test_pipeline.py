@@ -43,3 +43,13 @@ def test_empty_documents(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_line_dedup_stage_takes_a_long_text_that_repeats_itself(spark):
+    # With one copy of the text for each distance between its repeats, a row would be over 2 GB.
+    rng = random.Random(22)
+    lines = [f"{i} a b c d e f g h i " + "x" * 600 for i in range(1400)]
+    text = "\n".join(lines + rng.sample(lines, len(lines)))
+    docs = spark.createDataFrame([(0, text, "en", len(text))], "doc_id long, text string, lang string, n_chars long")
+    (row,) = corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()
+    assert row.text == "\n".join(lines) and row.n_chars == len(row.text) and row.lang == "en"
